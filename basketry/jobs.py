@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import datasets, features, history
+from basketry.plans import feature_build
+from basketry.sources import catalog
 from basketry.sources.tables import TableFolder
+from basketry.workspace import new_work_dir
 
 
 def _history(t: TableFolder) -> DataFrame:
@@ -65,3 +68,51 @@ def advanced_features(spark: SparkSession, folder: str) -> DataFrame:
     """Matrix rows tagged with the target order, labelled, with the seven derived ratios."""
     t = TableFolder(spark, folder)
     return datasets.advanced_features(feature_matrix(spark, folder), t.orders, t.order_products)
+
+
+DATABASE = "grocery"
+
+
+def _build_tables(spark: SparkSession, folder: str) -> tuple[str, dict[str, DataFrame]]:
+    t = TableFolder(spark, folder)
+    out = new_work_dir(spark, "features")
+    stored = feature_build.build_feature_tables(t.orders, t.order_products, out, DATABASE)
+    return out, stored
+
+
+def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish history and write the four feature tables; returns the stored history."""
+    _, stored = _build_tables(spark, folder)
+    return stored[feature_build.HISTORY_TABLE]
+
+
+def build_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature tables, then the published matrix read back from its stored files."""
+    out, _ = _build_tables(spark, folder)
+    return feature_build.build_feature_matrix(
+        spark, out, DATABASE, f"{out}/{feature_build.MATRIX_TABLE}")
+
+
+def build_model_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """All three stages; returns every dataset row tagged train, validation or test."""
+    t = TableFolder(spark, folder)
+    out, _ = _build_tables(spark, folder)
+    matrix = feature_build.build_feature_matrix(
+        spark, out, DATABASE, f"{out}/{feature_build.MATRIX_TABLE}")
+    advanced = datasets.advanced_features(matrix, t.orders, t.order_products)
+    return feature_build.build_model_datasets(advanced, f"{out}/model")
+
+
+def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the five stored base tables as external catalog tables and describe them."""
+    locations = {
+        "aisles": f"{folder}/aisles.parquet",
+        "departments": f"{folder}/departments.parquet",
+        "products": f"{folder}/products.parquet",
+        "orders": f"{folder}/{TableFolder.ORDERS_FILE}.parquet",
+        "order_products": f"{folder}/order_products.parquet",
+    }
+    database = f"{DATABASE}_raw"
+    catalog.register_tables(spark, database, locations,
+                            f"{new_work_dir(spark, 'catalog')}/{database}.db")
+    return catalog.describe_tables(spark, database, list(locations))

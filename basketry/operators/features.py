@@ -88,15 +88,52 @@ def pair_stats(history: DataFrame) -> DataFrame:
     Helper columns (prefixed ``_``) let user and product features be rolled
     up from this table instead of from every line.
     """
-    return history.groupBy("user_id", "product_id").agg(
+    state = history.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("number_of_orders"),
         F.min("order_number").cast("bigint").alias("prod_min_order_num"),
         F.max("order_number").cast("bigint").alias("prod_max_order_num"),
-        round_half_up(F.avg("add_to_cart_order"), 2).alias("seq_add_to_order"),
+        F.sum("add_to_cart_order").cast("bigint").alias("_cart_sum"),
+        F.count("add_to_cart_order").alias("_cart_n"),
         F.sum("reordered").cast("bigint").alias("_flag_sum"),
         F.count_if(F.col("reordered") == 1).alias("_reordered_lines"),
         F.count_if(F.col("order_number") > 1).alias("_later_lines"),
     )
+    return with_cart_position(state)
+
+
+def with_cart_position(state: DataFrame) -> DataFrame:
+    """Add ``seq_add_to_order``, the mean cart position rounded to 2 places, from the helper sums."""
+    return state.withColumn("seq_add_to_order",
+                            round_half_up(ratio("_cart_sum", "_cart_n"), 2))
+
+
+# Helper columns of pair_stats and how two partial states of one pair combine.
+PAIR_STATE_MERGE = {
+    "number_of_orders": F.sum,
+    "prod_min_order_num": F.min,
+    "prod_max_order_num": F.max,
+    "_cart_sum": F.sum,
+    "_cart_n": F.sum,
+    "_flag_sum": F.sum,
+    "_reordered_lines": F.sum,
+    "_later_lines": F.sum,
+}
+
+
+def merge_pair_stats(*states: DataFrame) -> DataFrame:
+    """Combine ``pair_stats`` computed over disjoint sets of history lines.
+
+    Every helper is a sum, min or max, so the merge equals ``pair_stats`` over
+    all the lines together; this is what lets features be refreshed from new
+    deliveries without re-reading old ones.
+    """
+    cols = ["user_id", "product_id"] + list(PAIR_STATE_MERGE)
+    union = states[0].select(*cols)
+    for s in states[1:]:
+        union = union.unionByName(s.select(*cols))
+    merged = union.groupBy("user_id", "product_id").agg(
+        *[fn(c).cast("bigint").alias(c) for c, fn in PAIR_STATE_MERGE.items()])
+    return with_cart_position(merged)
 
 
 def user_basket_from_pairs(pairs: DataFrame) -> DataFrame:
