@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import datasets, features, history
+from basketry.operators import datasets, features, history, insights, reports
 from basketry.plans import feature_build
 from basketry.sources import catalog
 from basketry.sources.tables import TableFolder
@@ -116,3 +116,123 @@ def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     catalog.register_tables(spark, database, locations,
                             f"{new_work_dir(spark, 'catalog')}/{database}.db")
     return catalog.describe_tables(spark, database, list(locations))
+
+
+def user_cadence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cadence report: integer sum of raw gaps and mean gap to 2 places, sorted by user."""
+    return reports.user_cadence_report(TableFolder(spark, folder).orders)
+
+
+def user_basket_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket report with both parts of the reorder ratio, sorted by user."""
+    return reports.user_basket_report(_history(TableFolder(spark, folder)))
+
+
+def user_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    """User-product report under the report's names, sorted by user and product."""
+    return reports.user_product_report(_history(TableFolder(spark, folder)))
+
+
+def product_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Product report sorted by product."""
+    return reports.product_report(_history(TableFolder(spark, folder)))
+
+
+def product_catalog_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product with its aisle and department names."""
+    t = TableFolder(spark, folder)
+    return insights.product_catalog_enriched(t.products, t.aisles, t.departments)
+
+
+def reorder_rate_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """History volume, reorders, reorder rate and line share per department."""
+    t = TableFolder(spark, folder)
+    return insights.reorder_rate_by_department(_history(t), t.products, t.departments)
+
+
+def reorder_rate_by_aisle(spark: SparkSession, folder: str) -> DataFrame:
+    """History volume, reorders, reorder rate and buyers per aisle."""
+    t = TableFolder(spark, folder)
+    return insights.reorder_rate_by_aisle(_history(t), t.products, t.aisles)
+
+
+def top_reordered_products_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most reordered products of each department."""
+    t = TableFolder(spark, folder)
+    return insights.top_reordered_products_per_department(_history(t), t.products)
+
+
+def order_volume_by_dow_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and ordering users per day of week and hour."""
+    return insights.order_volume_by_dow_hour(TableFolder(spark, folder).orders)
+
+
+def days_since_prior_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per whole-day gap since the previous order."""
+    return insights.days_since_prior_histogram(TableFolder(spark, folder).orders)
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per basket size (delivered lines) over prior and train orders."""
+    t = TableFolder(spark, folder)
+    return insights.basket_size_distribution(t.orders, t.order_products)
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder rate of history lines per cart position."""
+    return insights.reorder_rate_by_cart_position(_history(TableFolder(spark, folder)))
+
+
+def first_order_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty products most often in users' first orders."""
+    return insights.first_order_top_products(_history(TableFolder(spark, folder)))
+
+
+def order_number_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users reaching each order number, and their share of all users."""
+    return insights.order_number_retention(TableFolder(spark, folder).orders)
+
+
+def reorder_rate_by_days_since_prior(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder rate of history lines per whole-day gap of their order."""
+    return insights.reorder_rate_by_days_since_prior(_history(TableFolder(spark, folder)))
+
+
+def hourly_line_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines and files landed per hour of each file's first notice."""
+    t = TableFolder(spark, folder)
+    return insights.hourly_line_arrivals(t.order_products, t.landing_files)
+
+
+def user_order_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since the user's first order, for every order."""
+    return insights.user_order_timeline(TableFolder(spark, folder).orders)
+
+
+def product_repurchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days between a user's consecutive purchases of each product."""
+    t = TableFolder(spark, folder)
+    return insights.product_repurchase_interval(_history(t), t.orders)
+
+
+def user_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's ten most bought products."""
+    return insights.user_top_products(
+        features.user_product_features(_history(TableFolder(spark, folder))))
+
+
+def never_reordered_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue products never bought or never reordered."""
+    t = TableFolder(spark, folder)
+    return insights.never_reordered_products(t.products, _history(t))
+
+
+def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose names differ only in case and white space."""
+    return insights.duplicate_product_names(TableFolder(spark, folder).products)
+
+
+def train_order_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per train user, train-order lines already bought in history."""
+    t = TableFolder(spark, folder)
+    return insights.train_order_coverage(t.orders, t.order_products, _history(t))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.derived import ratio, round_half_up, whole_days
+from basketry.functions.duckdb_text import rounded_ratio
 from basketry.functions.sizing import broadcast_if_small
 from basketry.operators.history import HISTORY_SQL
 from basketry.schemas import MATRIX_COLUMNS
@@ -206,13 +207,6 @@ def feature_matrix(pair_features: DataFrame, cadence: DataFrame, basket: DataFra
     return joined.select(*MATRIX_COLUMNS)
 
 
-def _r(a: str, b: str, places: int) -> str:
-    """DuckDB text rounding a/b (non-negative integers) half up, without float ties."""
-    m = 10 ** places
-    return (f"CASE WHEN ({b}) = 0 THEN NULL ELSE "
-            f"CAST(((2 * {m} * ({a}) + ({b})) // (2 * ({b}))) AS DOUBLE) / {m} END")
-
-
 USER_CADENCE_SQL = """
 WITH g AS (
   SELECT user_id, order_number,
@@ -232,7 +226,7 @@ WITH history AS ({HISTORY_SQL}), c AS (
   FROM history GROUP BY user_id)
 SELECT user_id, CAST(n AS BIGINT) AS num_product_bought,
        CAST(d AS BIGINT) AS num_distinct_product_bought,
-       {_r('a', 'b', 4)} AS reordered_ratio
+       {rounded_ratio('a', 'b', 4)} AS reordered_ratio
 FROM c
 """
 
@@ -243,7 +237,7 @@ WITH history AS ({HISTORY_SQL}), c AS (
   FROM history GROUP BY user_id, product_id)
 SELECT user_id, product_id, CAST(n AS BIGINT) AS number_of_orders,
        CAST(lo AS BIGINT) AS prod_min_order_num, CAST(hi AS BIGINT) AS prod_max_order_num,
-       {_r('a', 'b', 2)} AS seq_add_to_order
+       {rounded_ratio('a', 'b', 2)} AS seq_add_to_order
 FROM c
 """
 
