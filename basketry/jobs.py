@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import datasets, features, history, insights, reports
-from basketry.plans import feature_build
-from basketry.sources import catalog
+from basketry.operators import datasets, features, history, insights, quality, reports
+from basketry.plans import data_quality, feature_build
+from basketry.sources import catalog, landing, sinks
 from basketry.sources.tables import TableFolder
 from basketry.workspace import new_work_dir
 
@@ -95,12 +95,13 @@ def build_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_model_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """All three stages; returns every dataset row tagged train, validation or test."""
-    t = TableFolder(spark, folder)
-    out, _ = _build_tables(spark, folder)
-    matrix = feature_build.build_feature_matrix(
-        spark, out, DATABASE, f"{out}/{feature_build.MATRIX_TABLE}")
+    t, out, stored, matrix = _stored_build(spark, folder)
     advanced = datasets.advanced_features(matrix, t.orders, t.order_products)
-    return feature_build.build_model_datasets(advanced, f"{out}/model")
+
+    def gate(stored_advanced: DataFrame, rows: DataFrame) -> None:
+        quality.require_checks(_consistency(stored, matrix, stored_advanced, rows))
+
+    return feature_build.build_model_datasets(advanced, f"{out}/model", gate=gate)
 
 
 def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,3 +237,84 @@ def train_order_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per train user, train-order lines already bought in history."""
     t = TableFolder(spark, folder)
     return insights.train_order_coverage(t.orders, t.order_products, _history(t))
+
+
+def target_order_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Users without exactly one target order."""
+    return quality.target_order_check(TableFolder(spark, folder).orders)
+
+
+def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Store clean orders and the quarantine; returns the stored quarantine."""
+    t = TableFolder(spark, folder)
+    _, bad = data_quality.route_orders(t.orders, new_work_dir(spark, "orders-check"))
+    return bad
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Store clean lines and the quarantine; returns the stored quarantine."""
+    t = TableFolder(spark, folder)
+    _, bad = data_quality.route_order_lines(t.order_products, t.orders, t.products,
+                                            new_work_dir(spark, "lines-check"))
+    return bad
+
+
+def order_line_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: lines, orphans, NULL products, repeats and late lines."""
+    t = TableFolder(spark, folder)
+    return quality.order_line_quality_by_file(t.order_products, t.orders, t.landing_files)
+
+
+def orders_split_across_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines arrived in more than one file."""
+    t = TableFolder(spark, folder)
+    return quality.orders_split_across_files(t.order_products, t.orders)
+
+
+def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct delivered line with its first file and copy count."""
+    return quality.dedupe_order_lines(TableFolder(spark, folder).order_products)
+
+
+def route_landing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The table load each arrival notice starts, one row per file."""
+    return landing.route_landing_events(TableFolder(spark, folder).landing_files)
+
+
+def latest_file_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest routed delivery of each replaced-on-arrival table."""
+    return landing.latest_file_per_table(TableFolder(spark, folder).landing_files)
+
+
+def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and positive share of the train and validation datasets."""
+    return quality.label_balance(datasets.model_datasets(advanced_features(spark, folder)))
+
+
+def feature_summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, NULLs, mean, stddev, min and max of each model feature over train candidates."""
+    return quality.feature_summary_statistics(advanced_features(spark, folder))
+
+
+def _stored_build(spark: SparkSession, folder: str):
+    t = TableFolder(spark, folder)
+    out, stored = _build_tables(spark, folder)
+    matrix = feature_build.build_feature_matrix(
+        spark, out, DATABASE, f"{out}/{feature_build.MATRIX_TABLE}")
+    return t, out, stored, matrix
+
+
+def _consistency(stored, matrix, advanced, rows) -> DataFrame:
+    hist = stored[feature_build.HISTORY_TABLE]
+    return quality.feature_consistency_check(
+        hist, stored["user_basket"], stored["user_product_features"],
+        stored["product_features"], history.purchase_sequence(hist), matrix, rows, advanced)
+
+
+def feature_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Invariants across the stored feature tables, matrix and split."""
+    t, out, stored, matrix = _stored_build(spark, folder)
+    advanced = datasets.advanced_features(matrix, t.orders, t.order_products)
+    sinks.write_parquet(advanced, f"{out}/{feature_build.ADVANCED_TABLE}")
+    advanced = spark.read.parquet(f"{out}/{feature_build.ADVANCED_TABLE}")
+    return _consistency(stored, matrix, advanced, datasets.model_datasets(advanced))
