@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import datasets, features, history, insights, quality, reports
-from basketry.plans import data_quality, feature_build
+from basketry.operators import (baskets, datasets, features, graph, history, insights, models,
+                                quality, reports, similarity, sketches)
+from basketry.plans import data_quality, feature_build, model_jobs
 from basketry.sources import catalog, landing, sinks
 from basketry.sources.tables import TableFolder
 from basketry.workspace import new_work_dir
@@ -318,3 +319,112 @@ def feature_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_parquet(advanced, f"{out}/{feature_build.ADVANCED_TABLE}")
     advanced = spark.read.parquet(f"{out}/{feature_build.ADVANCED_TABLE}")
     return _consistency(stored, matrix, advanced, datasets.model_datasets(advanced))
+
+
+def _cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    pairs = baskets.product_pair_cooccurrence(_history(TableFolder(spark, folder)))
+    return pairs.checkpoint(eager=True)
+
+
+def product_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together in at least ten history orders, with lift."""
+    return baskets.product_pair_cooccurrence(_history(TableFolder(spark, folder)))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of up to three products in at least one percent of history baskets."""
+    return baskets.frequent_itemsets(_history(TableFolder(spark, folder)))
+
+
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules with confidence of at least 0.2 from the frequent itemsets."""
+    sets = baskets.frequent_itemsets(_history(TableFolder(spark, folder))).checkpoint(eager=True)
+    return baskets.association_rules(sets)
+
+
+def product_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of products in the co-purchase graph."""
+    return graph.pagerank(graph.undirected_edges(_cooccurrence(spark, folder)))
+
+
+def product_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected communities of the co-purchase graph."""
+    return graph.connected_components(graph.undirected_edges(_cooccurrence(spark, folder)))
+
+
+def similar_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """User pairs with Jaccard similarity of bought products of at least 0.35 (exact)."""
+    return similarity.similar_user_pairs(_history(TableFolder(spark, folder)))
+
+
+def similar_users_minhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Look-alike user pairs found with banded MinHash and verified exactly."""
+    return similarity.similar_users_minhash(_history(TableFolder(spark, folder)))
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per product."""
+    return sketches.approx_distinct_buyers_per_product(_history(TableFolder(spark, folder)))
+
+
+def approx_distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct user-product pairs in history."""
+    return sketches.approx_distinct_pairs(_history(TableFolder(spark, folder)))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least one percent of history lines."""
+    return sketches.approx_top_products(_history(TableFolder(spark, folder)))
+
+
+def basket_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of prior basket sizes."""
+    t = TableFolder(spark, folder)
+    return sketches.basket_size_quantiles(t.orders, t.order_products)
+
+
+def _model_rows(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    out = new_work_dir(spark, "models")
+    rows = datasets.model_datasets(advanced_features(spark, folder))
+    return out, model_jobs.store_rows(rows, f"{out}/model_rows")
+
+
+def train_reorder_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the train dataset; validation rows with their scores (model and AUC stored)."""
+    out, rows = _model_rows(spark, folder)
+    _, scored, _ = model_jobs.train_and_validate(rows, out)
+    return scored
+
+
+def score_test_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Test candidates scored by the reorder classifier."""
+    out, rows = _model_rows(spark, folder)
+    model, _, _ = model_jobs.train_and_validate(rows, out)
+    return model_jobs.score_test(model, rows, out)
+
+
+def recommend_next_basket(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test user's predicted reorders at the F1-best score cut."""
+    out, rows = _model_rows(spark, folder)
+    return model_jobs.recommend(rows, out)
+
+
+def als_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unseen products per user from implicit ALS on purchase counts."""
+    pairs = features.user_product_features(_history(TableFolder(spark, folder)))
+    return models.als_recommendations(pairs.checkpoint(eager=True))
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means behaviour segments of users with history."""
+    t = TableFolder(spark, folder)
+    users = features.user_profile(features.user_cadence(t.orders),
+                                  features.user_basket_from_pairs(features.pair_stats(_history(t))))
+    return models.user_segments(users.checkpoint(eager=True))
+
+
+def random_train_validation_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train candidates split 80/20 by seeded randomSplit."""
+    rows = datasets.model_datasets(advanced_features(spark, folder))
+    train = rows.where("eval_set = 'train'").drop("dataset").checkpoint(eager=True)
+    return models.random_split(train).select(*rows.columns)
