@@ -26,7 +26,9 @@ from basketry.operators.history import HISTORY_SQL
 # Row limit under which a dimension or catalog table is broadcast.
 DIMENSION_ROWS = 1_000_000
 
-_IS_REORDER = F.col("reordered") == 1
+def _is_reorder():
+    """True for lines flagged as reorders."""
+    return F.col("reordered") == 1
 
 
 def _dim(df: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def reorder_rate_by_department(history: DataFrame, products: DataFrame,
     per = (_catalogued(history, products, "department_id")
            .groupBy("department_id").agg(
                F.count(F.lit(1)).alias("lines"),
-               F.count_if(_IS_REORDER).alias("reordered_lines")))
+               F.count_if(_is_reorder()).alias("reordered_lines")))
     total = F.sum("lines").over(Window.partitionBy())
     return (per.join(_dim(departments.select("department_id", "department")),
                      "department_id", "left")
@@ -72,7 +74,7 @@ def reorder_rate_by_aisle(history: DataFrame, products: DataFrame,
     """
     lines = _catalogued(history, products, "aisle_id")
     per_user = lines.groupBy("aisle_id", "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(_IS_REORDER).alias("r"))
+        F.count(F.lit(1)).alias("n"), F.count_if(_is_reorder()).alias("r"))
     per = per_user.groupBy("aisle_id").agg(
         F.sum("n").cast("bigint").alias("lines"),
         F.sum("r").cast("bigint").alias("reordered_lines"),
@@ -87,7 +89,7 @@ def top_reordered_products_per_department(history: DataFrame, products: DataFram
     """The ``k`` products of each department with the most reordered history lines."""
     per = (history.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(_IS_REORDER).alias("reordered_lines"))
+        F.count_if(_is_reorder()).alias("reordered_lines"))
         .join(_dim(products.select("product_id", "product_name", "department_id")),
               "product_id", "inner")
         .where(F.col("department_id").isNotNull()))
@@ -133,7 +135,7 @@ def basket_size_distribution(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def reorder_rate_by_cart_position(history: DataFrame) -> DataFrame:
     """Lines, reorders and reorder rate per cart position."""
     return (history.groupBy("add_to_cart_order").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(_IS_REORDER).alias("reordered_lines"))
+        F.count(F.lit(1)).alias("lines"), F.count_if(_is_reorder()).alias("reordered_lines"))
         .withColumn("reorder_rate", ratio("reordered_lines", "lines")))
 
 
@@ -169,7 +171,7 @@ def reorder_rate_by_days_since_prior(history: DataFrame) -> DataFrame:
     """Lines, reorders and reorder rate per whole-day gap of the line's order."""
     return (history.withColumn("day", whole_days("days_since_prior"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("lines"),
-                                F.count_if(_IS_REORDER).alias("reordered_lines"))
+                                F.count_if(_is_reorder()).alias("reordered_lines"))
             .withColumn("reorder_rate", ratio("reordered_lines", "lines")))
 
 
@@ -235,7 +237,7 @@ def user_top_products(pair_features: DataFrame, k: int = 10) -> DataFrame:
 def never_reordered_products(products: DataFrame, history: DataFrame) -> DataFrame:
     """Catalogue products never bought, or bought but never reordered."""
     per = history.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"),
-                                            F.count_if(_IS_REORDER).alias("r"))
+                                            F.count_if(_is_reorder()).alias("r"))
     joined = products.select("product_id", "product_name").join(per, "product_id", "left")
     return (joined.where(F.col("r").isNull() | (F.col("r") == 0))
             .select("product_id", "product_name",
