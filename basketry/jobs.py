@@ -23,6 +23,11 @@ def _history(t: TableFolder) -> DataFrame:
     return history.purchase_history(t.orders, t.order_products)
 
 
+def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a prior order joined with its order header."""
+    return _history(TableFolder(spark, folder))
+
+
 def user_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: last order number, sum and mean of whole-day gaps over all orders."""
     return features.user_cadence(TableFolder(spark, folder).orders)
