@@ -28,6 +28,34 @@ def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
     return _history(TableFolder(spark, folder))
 
 
+def prior_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose eval_set is exactly 'prior', all columns."""
+    return history.prior_orders(TableFolder(spark, folder).orders)
+
+
+def train_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_id, order_id`` of orders whose eval_set is exactly 'train'."""
+    return history.train_orders(TableFolder(spark, folder).orders)
+
+
+def target_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_id, eval_set`` of every order whose eval_set is set and not exactly 'prior'."""
+    return history.target_orders(TableFolder(spark, folder).orders)
+
+
+def train_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_id, product_id, reordered`` of every line of a train order."""
+    t = TableFolder(spark, folder)
+    return history.train_lines(t.orders, t.order_products)
+
+
+def user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cadence and basket features of every user with history."""
+    t = TableFolder(spark, folder)
+    return features.user_profile(features.user_cadence(t.orders),
+                                 features.user_basket_from_pairs(features.pair_stats(_history(t))))
+
+
 def user_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: last order number, sum and mean of whole-day gaps over all orders."""
     return features.user_cadence(TableFolder(spark, folder).orders)

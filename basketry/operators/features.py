@@ -264,3 +264,9 @@ SELECT up.user_id, up.product_id, number_of_orders, prod_min_order_num, prod_max
 FROM up JOIN uc ON up.user_id = uc.user_id JOIN ub ON up.user_id = ub.user_id
         JOIN pf ON up.product_id = pf.product_id
 """
+
+USER_PROFILE_SQL = f"""
+SELECT uc.user_id, max_order_number, sum_days_prior, avg_days_prior,
+       num_product_bought, num_distinct_product_bought, reordered_ratio
+FROM ({USER_CADENCE_SQL}) uc JOIN ({USER_BASKET_SQL}) ub ON uc.user_id = ub.user_id
+"""

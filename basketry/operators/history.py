@@ -125,3 +125,17 @@ SELECT DISTINCT user_id, product_id FROM history
 WHERE product_id IS NOT NULL
   AND user_id IN (SELECT user_id FROM user_orders WHERE eval_set = 'test')
 """
+
+PRIOR_ORDERS_SQL = "SELECT * FROM user_orders WHERE eval_set = 'prior'"
+
+TRAIN_ORDERS_SQL = "SELECT user_id, order_id FROM user_orders WHERE eval_set = 'train'"
+
+TARGET_ORDERS_SQL = """
+SELECT user_id, eval_set FROM user_orders WHERE eval_set IS NOT NULL AND eval_set <> 'prior'
+"""
+
+TRAIN_LINES_SQL = """
+SELECT o.user_id, l.product_id, l.reordered
+FROM order_products l JOIN user_orders o ON l.order_id = o.order_id
+WHERE o.eval_set = 'train'
+"""
