@@ -90,12 +90,17 @@ def user_unique_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The 16-column matrix computed in one lazy plan (nothing stored)."""
+    """The 16-column matrix without publishing the feature tables.
+
+    The (user, product) aggregate feeds the pair features, the user roll-up
+    and the product roll-up; it is checkpointed once so the history join
+    runs once, and the product table is broadcast after a row count.
+    """
     t = TableFolder(spark, folder)
-    tables = features.feature_tables(t.orders, _history(t))
+    pairs = features.pair_stats(_history(t)).checkpoint(eager=True)
     return features.feature_matrix(
-        features.pair_stats(_history(t)), tables["user_cadence"], tables["user_basket"],
-        tables["product_features"], product_rows_limit=None)
+        pairs, features.user_cadence(t.orders), features.user_basket_from_pairs(pairs),
+        features.product_features_from_pairs(pairs))
 
 
 def advanced_features(spark: SparkSession, folder: str) -> DataFrame:
