@@ -1,4 +1,4 @@
-"""Pieces of DuckDB text shared by the queries' reference SQL."""
+"""Pieces of DuckDB text shared by the SQL statements that restate what queries return."""
 
 from __future__ import annotations
 
