@@ -136,11 +136,8 @@ def build_model_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """All three stages; returns every dataset row tagged train, validation or test."""
     t, out, stored, matrix = _stored_build(spark, folder)
     advanced = datasets.advanced_features(matrix, t.orders, t.order_products)
-
-    def gate(stored_advanced: DataFrame, rows: DataFrame) -> None:
-        quality.require_checks(_consistency(stored, matrix, stored_advanced, rows))
-
-    return feature_build.build_model_datasets(advanced, f"{out}/model", gate=gate)
+    return feature_build.build_model_datasets(
+        advanced, f"{out}/model", gate=feature_build.consistency_gate(stored, matrix))
 
 
 def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,20 +340,14 @@ def _stored_build(spark: SparkSession, folder: str):
     return t, out, stored, matrix
 
 
-def _consistency(stored, matrix, advanced, rows) -> DataFrame:
-    hist = stored[feature_build.HISTORY_TABLE]
-    return quality.feature_consistency_check(
-        hist, stored["user_basket"], stored["user_product_features"],
-        stored["product_features"], history.purchase_sequence(hist), matrix, rows, advanced)
-
-
 def feature_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """Invariants across the stored feature tables, matrix and split."""
     t, out, stored, matrix = _stored_build(spark, folder)
     advanced = datasets.advanced_features(matrix, t.orders, t.order_products)
     sinks.write_parquet(advanced, f"{out}/{feature_build.ADVANCED_TABLE}")
     advanced = spark.read.parquet(f"{out}/{feature_build.ADVANCED_TABLE}")
-    return _consistency(stored, matrix, advanced, datasets.model_datasets(advanced))
+    return feature_build.consistency_checks(stored, matrix, advanced,
+                                            datasets.model_datasets(advanced))
 
 
 def _cooccurrence(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,9 @@ one, and every table that feeds several outputs is computed once:
    validation, test and test-id CSV files exported from it.
 
 ``raw_csv_to_model_datasets`` runs ingest, catalog registration and all
-three stages; ``incremental_feature_refresh`` folds newly delivered lines
-into stored pair state instead of rebuilding from all history.
+three stages, with the consistency checks as a gate before export;
+``refresh_features`` folds newly delivered lines into stored pair state
+instead of rebuilding from all history.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import datasets, features, history
+from basketry.operators import datasets, features, history, quality
 from basketry.schemas import LABEL, MODEL_FEATURES, TEST_ID_COLUMNS
 from basketry.sources import catalog, csv_ingest, sinks
 
@@ -123,6 +124,23 @@ def build_model_datasets(advanced: DataFrame, out: str, files: int = 1,
     return rows
 
 
+def consistency_checks(stored: Mapping[str, DataFrame], matrix: DataFrame,
+                       advanced: DataFrame, rows: DataFrame) -> DataFrame:
+    """The invariants of ``quality.feature_consistency_check`` over one build's stored tables."""
+    hist = stored[HISTORY_TABLE]
+    return quality.feature_consistency_check(
+        hist, stored["user_basket"], stored["user_product_features"],
+        stored["product_features"], history.purchase_sequence(hist), matrix, rows, advanced)
+
+
+def consistency_gate(stored: Mapping[str, DataFrame],
+                     matrix: DataFrame) -> Callable[[DataFrame, DataFrame], None]:
+    """A ``gate`` for ``build_model_datasets`` that raises when any invariant fails."""
+    def gate(advanced: DataFrame, rows: DataFrame) -> None:
+        quality.require_checks(consistency_checks(stored, matrix, advanced, rows))
+    return gate
+
+
 def raw_csv_to_model_datasets(spark: SparkSession, csv_root: str, out: str, database: str,
                               files: int = 1) -> DataFrame:
     """Raw deliveries under ``csv_root/<table>/`` to the four model datasets under ``out``.
@@ -138,12 +156,13 @@ def raw_csv_to_model_datasets(spark: SparkSession, csv_root: str, out: str, data
         ingest(spark, f"{csv_root}/{table}", dst)
         locations[table] = dst
     catalog.register_tables(spark, database, locations, f"{out}/{database}.db")
-    build_feature_tables_from_catalog(spark, database, f"{out}/features")
-    build_feature_matrix(spark, f"{out}/features", database, f"{out}/features/{MATRIX_TABLE}")
-    matrix = spark.table(f"`{database}`.`{MATRIX_TABLE}`")
+    stored = build_feature_tables_from_catalog(spark, database, f"{out}/features")
+    matrix = build_feature_matrix(spark, f"{out}/features", database,
+                                  f"{out}/features/{MATRIX_TABLE}")
     advanced = datasets.advanced_features(matrix, spark.table(f"`{database}`.`orders`"),
                                           spark.table(f"`{database}`.`order_products`"))
-    return build_model_datasets(advanced, f"{out}/model", files=files)
+    return build_model_datasets(advanced, f"{out}/model", files=files,
+                                gate=consistency_gate(stored, matrix))
 
 
 def refresh_features(orders: DataFrame, new_lines: DataFrame, out: str, database: str,
