@@ -9,7 +9,7 @@ bounded by the catalog, so it is as cheap as a sketch and has no error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.insights import basket_sizes
@@ -31,10 +31,13 @@ def approx_distinct_pairs(history: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 def approx_top_products(history: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of the non-NULL history lines, with their line counts."""
-    lines = history.where(F.col("product_id").isNotNull())
-    per = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.count()
-    return (per.where(F.col("n") >= F.lit(share * total))
+    per = (history.where(F.col("product_id").isNotNull())
+           .groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    # The total comes from the per-product counts (one row per product), so
+    # the history is scanned once.
+    total = F.sum("n").over(Window.partitionBy())
+    return (per.withColumn("_total", total)
+            .where(F.col("n") >= F.lit(share) * F.col("_total"))
             .select("product_id", F.col("n").cast("double").alias("approx_lines")))
 
 
