@@ -44,3 +44,20 @@ def test_roll_up_needs_no_window_or_distinct(spark):
         plan = plan_of(job(spark, data_dir("sf0.001")))
         assert "Window" not in plan
         assert "count(distinct" not in plan.lower()
+
+
+def test_counted_product_table_is_broadcast(spark):
+    from basketry.operators import features, history
+    from basketry.sources.tables import TableFolder
+    t = TableFolder(spark, data_dir("sf0.001"))
+    pairs = features.pair_stats(history.purchase_history(t.orders, t.order_products))
+    products = features.product_features_from_pairs(pairs)
+    big = features.feature_matrix(pairs, features.user_cadence(t.orders),
+                                  features.user_basket_from_pairs(pairs), products,
+                                  product_rows_limit=0)
+    small = features.feature_matrix(pairs, features.user_cadence(t.orders),
+                                    features.user_basket_from_pairs(pairs), products,
+                                    product_rows_limit=1_000_000)
+    hint = "ResolvedHint (strategy=broadcast)"
+    assert hint in small._jdf.queryExecution().analyzed().toString()
+    assert hint not in big._jdf.queryExecution().analyzed().toString()
