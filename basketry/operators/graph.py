@@ -27,57 +27,85 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+             max_rounds: int = 500) -> DataFrame:
     """``product_id, score``: the weighted PageRank vector, scores summing to 1.
 
     Each round moves every node's score along its edges in proportion to
     weight, damps it, and adds the uniform jump. Every node of an undirected
-    edge list has an out-edge, so no score leaks. Stops when the largest
-    change falls below ``tol``.
+    edge list has an out-edge, so no score leaks. Stops when no score changes
+    by more than ``tol`` of itself, so small scores of a large graph are as
+    exact as large ones; raises when ``max_rounds`` do not get there.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    share = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))).cache()
-    nodes = share.select(F.col("src").alias("node")).distinct().cache()
+    share = _cut(edges.join(out_weight, "src")
+                 .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")))
+    nodes = _cut(share.select(F.col("src").alias("node")).distinct())
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias("product_id"), F.lit(0.0).alias("score"))
     rank = nodes.select("node", F.lit(1.0 / n).alias("score"))
     for _ in range(max_rounds):
         moved = (share.join(rank.withColumnRenamed("node", "src"), "src")
                  .groupBy(F.col("dst").alias("node"))
                  .agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        nxt = (nodes.join(moved, "node", "left")
-               .select("node", (F.lit((1.0 - damping) / n)
-                                + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")))
-        nxt = _cut(nxt)
-        delta = (nxt.join(rank.withColumnRenamed("score", "_old"), "node")
-                 .agg(F.max(F.abs(F.col("score") - F.col("_old")))).head()[0])
-        rank = nxt
-        if delta is None or delta < tol:
-            break
-    return rank.select(F.col("node").alias("product_id"), "score")
+        rank = _cut(rank.withColumnRenamed("score", "_old").join(moved, "node", "left")
+                    .select("node", "_old", (F.lit((1.0 - damping) / n) + F.lit(damping)
+                                             * F.coalesce("_in", F.lit(0.0))).alias("score")))
+        change = rank.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).head()[0]
+        rank = rank.drop("_old")
+        if change < tol:
+            return rank.select(F.col("node").alias("product_id"), "score")
+    raise RuntimeError(f"PageRank still changes by {change:.1e} after {max_rounds} rounds")
+
+
+def _lowest_links(edges: DataFrame) -> DataFrame:
+    """``node, low`` for each link: every neighbour above a node is tied to the node's
+    lowest neighbour (or the node itself), then every node ties its lower neighbours together."""
+    both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    floor = (both.groupBy("node").agg(F.min("low").alias("_low"))
+             .select("node", F.least("node", "_low").alias("_low")))
+    lifted = (both.join(floor, "node").where(F.col("low") > F.col("node"))
+              .select(F.col("low").alias("node"), F.col("_low").alias("low")).distinct())
+    least = lifted.groupBy("node").agg(F.min("low").alias("_low"))
+    tied = (lifted.join(least, "node").where(F.col("low") > F.col("_low"))
+            .select(F.col("low").alias("node"), F.col("_low").alias("low")))
+    return tied.unionByName(least.withColumnRenamed("_low", "low")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``product_id, component_id, component_size``; the id is the component's smallest product.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, component``: every node of an edge list with the smallest node it can reach.
 
-    Min-label propagation: every node takes the smallest label among itself
-    and its neighbours until no label changes.
+    ``edges`` holds ``src, dst`` in any direction, repeats and self-links
+    allowed; rows with a NULL end are ignored and a node with only a link to
+    itself is its own component. Links are rewritten towards ever lower nodes
+    until each component is a star around its smallest node. Every round about
+    halves the remaining distances, so long chains need few rounds, and the
+    loop runs until nothing changes: there is no round limit.
     """
-    links = edges.select("src", "dst").cache()
-    label = links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        offered = (links.join(label.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        nxt = (label.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                       (F.coalesce("_offer", "label") < F.col("label")).alias("_moved")))
-        nxt = _cut(nxt)
-        changed = nxt.where("_moved").limit(1).count()
-        label = nxt.drop("_moved")
-        if changed == 0:
+    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    links = _cut(edges.where("src <> dst")
+                 .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
+                 .distinct())
+    mark = (F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)")))
+    before = tuple(links.agg(*mark).head())
+    while before[0]:
+        links = _cut(_lowest_links(links))
+        after = tuple(links.agg(*mark).head())
+        if after == before:
             break
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (label.join(sizes, "label")
-            .select(F.col("node").alias("product_id"), F.col("label").alias("component_id"),
+        before = after
+    roots = links.select(F.col("low").alias("node")).distinct()
+    alone = (edges.where("src = dst").select(F.col("src").alias("node")).distinct()
+             .join(links.select("node").unionByName(roots), "node", "left_anti"))
+    return (links.withColumnRenamed("low", "component")
+            .unionByName(roots.unionByName(alone).withColumn("component", F.col("node"))))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``product_id, component_id, component_size``; the id is the component's smallest product."""
+    label = _cut(component_labels(edges))
+    sizes = label.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return (label.join(sizes, "component")
+            .select(F.col("node").alias("product_id"), F.col("component").alias("component_id"),
                     "component_size"))
