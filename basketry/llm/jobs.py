@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.sources.tables import read_table
 
 from . import (decontamination, kd_shards, language, mixing, personal_data, simhash, suffix_tree,
-               token_counts)
+               token_counts, vectors)
 from .storage import stored
 
 
@@ -63,3 +63,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = language.fold(7) == 2
     scores = suffix_tree.scores(read_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of at least 0.98."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), 0.98)
