@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import utf8
+from .text import kept_rows, utf8
 
 #: One edit is allowed for so many characters, and each piece has at least as many.
 PIECE = 16
@@ -85,6 +87,15 @@ class Matcher:
         return edits
 
 
+def item_blocks(benchmark: DataFrame) -> list[Broadcast]:
+    """``item_id, text`` of all items, in blocks that each hold about ``BLOCK`` characters."""
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
+    blocks = (items.agg(F.sum(F.length("text"))).head()[0] or 0) // BLOCK + 1
+    return [items.sparkSession.sparkContext.broadcast(
+        [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()])
+        for k in range(blocks)]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits``: every benchmark item that a document's whole text holds.
 
@@ -93,29 +104,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing. Items are searched in blocks of bounded size, each against all documents. A
     NULL or empty document holds no item; repeated documents are each reported.
     """
-    spark = docs.sparkSession
-    total = benchmark.agg(F.sum(F.length("text"))).head()[0] or 0
-    blocks = total // BLOCK + 1
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    out = None
-    for k in range(blocks):
-        own = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).where("text IS NOT NULL")
-        items = spark.sparkContext.broadcast([(r.item_id, r.text) for r in own.select("item_id", "text").collect()])
 
-        def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
+    def found(items: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(items.value)
             for batch in batches:
-                found = [(doc.as_py(), item, edits) for doc, text in zip(batch.column(0), batch.column(1), strict=True)
-                         for item, edits in matcher.find(plain(str(text.as_buffer(), "utf-8", "replace"))).items()]
-                columns = zip(*found, strict=True) if found else ([], [], [])
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(
-                    columns, (pa.int64(), pa.int64(), pa.int32()), strict=True)], names=["doc_id", "item_id", "edits"])
+                hits = [(doc.as_py(), item, edits) for doc, text in zip(batch.column(0), batch.column(1), strict=True)
+                        for item, edits in matcher.find(plain(text.as_py().decode("utf-8", "replace"))).items()]
+                yield pa.RecordBatch.from_arrays([pa.array([h[i] for h in hits], kind) for i, kind in
+                                                  enumerate((pa.int64(), pa.int64(), pa.int32()))], names=["doc_id", "item_id", "edits"])
+
+        return rows.mapInArrow(search, "doc_id long, item_id long, edits int")
 
-        hits = rows.mapInArrow(search, "doc_id long, item_id long, edits int")
-        out = hits if out is None else out.unionByName(hits)
-    return out
+    return reduce(DataFrame.unionByName, map(found, item_blocks(benchmark)))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, columns unchanged."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    for items in item_blocks(benchmark):
+        def judge(items=items):
+            matcher = Matcher(items.value)
+            return lambda text: not matcher.find(plain(text.decode("utf-8", "replace")))
+
+        docs = kept_rows(docs, judge)
+    return docs

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from basketry.sources.tables import read_table
 
-from . import (decontamination, kd_shards, language, mixing, personal_data, simhash, suffix_tree,
-               token_counts, vectors)
+from . import (decontamination, kd_shards, language, mixing, personal_data, repeats, simhash,
+               suffix_tree, token_counts, vectors)
 from .storage import stored
 
 
@@ -68,3 +68,9 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with equal labels and a cosine of at least 0.98."""
     return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), 0.98)
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 20-word sequences that start earlier in the corpus."""
+    left = repeats.without_repeats(read_table(spark, folder, "documents"), 20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -137,8 +137,10 @@ def kd_sharded(docs: DataFrame, shards: int | None = None, target_bytes: int | N
     """Every document with all its columns, plus the ``shard`` it belongs to.
 
     NULL or empty texts weigh one byte. Rows that agree in id and metadata go to
-    the same shard. An empty table gives an empty result.
+    the same shard. An empty table gives an empty result. A ``shard`` that the documents
+    already have is replaced.
     """
+    docs = docs.drop("shard")
     rows = docs.select(F.struct("*").alias("doc"), *metadata())
     cuts = kd_cuts(stored(rows.drop("doc"), "kd-metadata"), shards, target_bytes)
     return placed(rows, cuts).select("doc.*", F.col("node").cast("int").alias("shard"))

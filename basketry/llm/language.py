@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text import summed, utf8
+from .text import kept_rows, summed, utf8
 
 PROFILE = 300
 UNKNOWN = "und"
@@ -79,6 +79,29 @@ def language_profiles(docs: DataFrame) -> dict[str, list[int]]:
     return profiles
 
 
+class Profiles:
+    """Compares texts with the profiles of all languages at once."""
+
+    def __init__(self, profiles: dict[str, list[int]]):
+        self.names = sorted(profiles)
+        self.grams = np.unique(np.array([g for x in profiles.values() for g in x], np.uint64))
+        self.ranks = np.full((len(self.grams) + 1, len(self.names)), -1, np.int64)
+        for k, name in enumerate(self.names):
+            own = np.array(profiles[name], np.uint64)
+            self.ranks[np.searchsorted(self.grams, own), k] = np.arange(len(own))
+
+    def nearest(self, text: bytes) -> tuple[str, float]:
+        own = _ranked(ngrams(text)) if self.names else ()
+        if not len(own):
+            return UNKNOWN, 0.0
+        at = np.searchsorted(self.grams, own)
+        at[self.grams[np.minimum(at, len(self.grams) - 1)] != own] = len(self.grams)
+        there = self.ranks[at]
+        apart = np.where(there < 0, PROFILE, np.abs(there - np.arange(len(own))[:, None])).sum(0)
+        best = int(apart.argmin())
+        return self.names[best], 1 - float(apart[best]) / (PROFILE * len(own))
+
+
 def languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """``doc_id, lang_pred, score`` of every document, from its whole text alone.
 
@@ -87,27 +110,10 @@ def languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     there are no profiles are ``und`` with score 0. Of equally near languages the first
     by name is taken. Other columns are ignored.
     """
-    names = sorted(profiles)
-    grams = np.unique(np.array([g for x in profiles.values() for g in x], np.uint64))
-    ranks = np.full((len(grams) + 1, len(names)), -1, np.int64)
-    for k, name in enumerate(names):
-        ranks[np.searchsorted(grams, np.array(profiles[name], np.uint64)), k] = np.arange(len(profiles[name]))
-
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Profiles(profiles)
         for batch in batches:
-            lang, score = [], []
-            for text in batch.column(1):
-                own = _ranked(ngrams(text.as_py())) if names else ()
-                if not len(own):
-                    lang.append(UNKNOWN)
-                    score.append(0.0)
-                    continue
-                at = np.searchsorted(grams, own)
-                at[(at == len(grams)) | (grams[np.minimum(at, len(grams) - 1)] != own)] = len(grams)
-                there = ranks[at]
-                apart = np.where(there < 0, PROFILE, np.abs(there - np.arange(len(own))[:, None])).sum(0)
-                lang.append(names[best := int(apart.argmin())])
-                score.append(1 - float(apart[best]) / (PROFILE * len(own)))
+            lang, score = zip(*[known.nearest(text.as_py()) for text in batch.column(1)], strict=True) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                                              names=["doc_id", "lang_pred", "score"])
 
@@ -122,5 +128,8 @@ def fold(folds: int):
 
 def with_known_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """The documents written in some language, columns unchanged; texts without one are rejected."""
-    known = languages(docs, profiles).where(F.col("lang_pred") != UNKNOWN).select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
+    def judge():
+        known = Profiles(profiles)
+        return lambda text: known.nearest(text)[0] != UNKNOWN
+
+    return kept_rows(docs, judge)

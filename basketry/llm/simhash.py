@@ -153,5 +153,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, columns unchanged."""
-    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = stored(near_duplicates(docs, shingle, max_bits).where("doc_id = component_id")
+                  .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept-documents")
+    docs = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    # Only repeated rows of one document need a pass that holds whole rows together.
+    return docs.dropDuplicates(["doc_id"]) if kept.where("rows > 1").limit(1).count() else docs

@@ -8,12 +8,12 @@ larger than a slice is handled whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The same words as a regular expression, for Spark's own functions.
@@ -93,3 +93,17 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
+def kept_rows(docs: DataFrame, judge: Callable[[], Callable[[bytes], bool]]) -> DataFrame:
+    """The documents whose whole text passes, with all their columns and without a shuffle.
+
+    ``judge`` is called once in each task and returns the test for one text's UTF-8 bytes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = judge()
+        for batch in batches:
+            keep = pa.array([passes(text.as_py()) for text in batch.column(batch.num_columns - 1)], pa.bool_())
+            yield batch.select(range(batch.num_columns - 1)).filter(keep)
+
+    return docs.select("*", utf8("text").alias("_utf8_of_text")).mapInArrow(run, docs.schema)
