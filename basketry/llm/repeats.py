@@ -10,6 +10,7 @@ must have as well.
 Every window of words is filed under the words around the longest such symbol inside it.
 Equal windows therefore meet, however their texts differ outside, and one shuffle of a
 row for every few windows finds all repeats; a hash of the whole window confirms them.
+With the place they are filed under, the six bytes kept of a hash tell windows apart.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +114,16 @@ class Words:
         return mix((self.sums[end] - self.sums[start]) * self.undo[start] + (end - start).astype(np.uint64))
 
 
+def _packed(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :6].copy()
+
+
+def _unpacked(data: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, :6] = data.reshape(-1, 6)
+    return whole.view(np.uint64).ravel()
+
+
 def _bits(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and place of every set bit of the 32-bit masks."""
     return np.nonzero(np.unpackbits(mask.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little"))
@@ -164,7 +176,9 @@ def _window_rows(column: pa.Array, ids: np.ndarray, size: int, frequent: np.ndar
         opens = np.flatnonzero(new)
         bit = np.int64(1) << (np.arange(len(row)) - opens[row])
         masks = [np.add.reduceat(np.where(x, bit, 0), opens) for x in (lead, later)]
-        yield (key[opens] >> np.uint64(40)).astype(np.int32), ids[begin + text[opens]], start[opens], *masks, hashes[lead]
+        # Rows with nothing left to compare can go anywhere.
+        place = np.where(masks[0] > 0, key[opens], mix(window[opens].astype(np.uint64) ^ key[opens])) >> np.uint64(40)
+        yield place.astype(np.int32), ids[begin + text[opens]], start[opens], *masks, hashes[lead]
 
 
 def _frequent(docs: DataFrame, size: int, sample: int = 2000) -> np.ndarray:
@@ -206,25 +220,22 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *columns, masks, known, hashes in _window_rows(batch.column(1), batch.column(0).to_numpy(), size, frequent.value):
-                ends = np.r_[0, np.cumsum(np.bitwise_count(masks))].astype(np.int32) * 8
-                packed = pa.Array.from_buffers(pa.binary(), len(masks), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(hashes)])
+                ends = np.r_[0, np.cumsum(np.bitwise_count(masks), dtype=np.int32)] * 6
+                packed = pa.Array.from_buffers(pa.binary(), len(masks), [None, pa.py_buffer(ends.astype(np.int32)),
+                                                                         pa.py_buffer(_packed(hashes))])
                 place, doc, start = columns
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(place), pa.array(doc), pa.array(start.astype(np.int64)), pa.array(masks | known << 32), packed],
                     names=["place", "doc_id", "start", "windows", "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = []
-        for b in batches:
-            if len(b):
-                flat = np.frombuffer(b.column(3).buffers()[2], np.uint64)
-                ends = np.frombuffer(b.column(3).buffers()[1], np.int32)[b.column(3).offset:][:len(b) + 1] // 8
-                got.append((*(b.column(i).to_numpy() for i in range(3)), flat[ends[0]:ends[-1]]))
+        got = [(*(b.column(i).to_numpy() for i in range(4)), next(slices(b.column(4), 1 << 62))[2]) for b in batches if len(b)]
         if not got:
             return
-        doc, start, windows, hashes = (np.concatenate(x) for x in zip(*got, strict=True))
+        filed, doc, start, windows, hashes = (np.concatenate(x) for x in zip(*got, strict=True))
         del got
         row, place = _bits(windows & 0xFFFFFFFF)
+        hashes = _unpacked(hashes) | filed[row].astype(np.uint64) << np.uint64(48)
         later = _later(hashes, doc[row], start[row] + place)[0]
         known = windows >> 32 & 0xFFFFFFFF
         np.bitwise_or.at(known, row[later], np.int64(1) << place[later])
@@ -232,11 +243,18 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array(start[own]), pa.array(known[own])],
                                          names=["doc_id", "start", "repeats"])
 
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zipped = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([zipped.compress(t.as_py()) for t in batch.column(1)], pa.binary())],
+                                             names=["doc_id", "text"])
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unzipped = zstandard.ZstdDecompressor()
         for batch in batches:
             total, gone, kept = [], [], []
             for text, starts, masks in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
-                words = text.as_py().split()
+                words = unzipped.decompress(text.as_py()).split()
                 stay = np.ones(len(words), bool)
                 if starts.is_valid:
                     row, place = _bits(masks.values.to_numpy())
@@ -252,9 +270,10 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
                                              names=["doc_id", "n_words", "n_removed", "kept"])
 
     repeats = (docs.mapInArrow(file, "place int, doc_id long, start long, windows long, hashes binary")
-               .repartition(parts, "place").select("doc_id", "start", "windows", "hashes")
+               .repartition(parts, "place")
                .mapInArrow(compare, "doc_id long, start long, repeats long")
                .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("repeats").alias("repeats")))
-    return (docs.join(repeats, "doc_id", "left").select("doc_id", "text", "starts", "repeats")
+    texts = docs.mapInArrow(squeeze, "doc_id long, text binary")  # less to shuffle
+    return (texts.join(repeats, "doc_id", "left").select("doc_id", "text", "starts", "repeats")
             .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept binary")
             .withColumn("doc_id", F.nullif("doc_id", last)))
