@@ -83,10 +83,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     halves the remaining distances, so long chains need few rounds, and the
     loop runs until nothing changes: there is no round limit.
     """
-    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
-    links = _cut(edges.where("src <> dst")
+    given = _cut(edges.where("src IS NOT NULL AND dst IS NOT NULL")
                  .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
                  .distinct())
+    links = given.where("node <> low")
     mark = (F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)")))
     before = tuple(links.agg(*mark).head())
     while before[0]:
@@ -96,7 +96,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
             break
         before = after
     roots = links.select(F.col("low").alias("node")).distinct()
-    alone = (edges.where("src = dst").select(F.col("src").alias("node")).distinct()
+    alone = (given.where("node = low").select("node")
              .join(links.select("node").unionByName(roots), "node", "left_anti"))
     return (links.withColumnRenamed("low", "component")
             .unionByName(roots.unionByName(alone).withColumn("component", F.col("node"))))
