@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: The same words as a regular expression, for Spark's own functions.
 WORD = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _LONG_WORD = 256
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _MASK = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
