@@ -63,11 +63,12 @@ def _lowest_links(edges: DataFrame) -> DataFrame:
     """``node, low`` for each link: every neighbour above a node is tied to the node's
     lowest neighbour (or the node itself), then every node ties its lower neighbours together."""
     both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
-    floor = (both.groupBy("node").agg(F.min("low").alias("_low"))
-             .select("node", F.least("node", "_low").alias("_low")))
-    lifted = (both.join(floor, "node").where(F.col("low") > F.col("node"))
-              .select(F.col("low").alias("node"), F.col("_low").alias("low")).distinct())
-    least = lifted.groupBy("node").agg(F.min("low").alias("_low"))
+    # Stored first, so that the join may split the many links of one node between tasks.
+    floor = _cut(both.groupBy("node").agg(F.min("low").alias("_low"))
+                 .select("node", F.least("node", "_low").alias("_low")))
+    lifted = _cut(both.join(floor, "node").where(F.col("low") > F.col("node"))
+                  .select(F.col("low").alias("node"), F.col("_low").alias("low")).distinct())
+    least = _cut(lifted.groupBy("node").agg(F.min("low").alias("_low")))
     tied = (lifted.join(least, "node").where(F.col("low") > F.col("_low"))
             .select(F.col("low").alias("node"), F.col("_low").alias("low")))
     return tied.unionByName(least.withColumnRenamed("_low", "low")).distinct()
