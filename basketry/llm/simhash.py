@@ -155,6 +155,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
     """The document with the smallest id of each group of near-duplicates, columns unchanged."""
     kept = stored(near_duplicates(docs, shingle, max_bits).where("doc_id = component_id")
                   .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept-documents")
-    docs = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    # Hashing the ids spares a sort of the texts, and the plan stays the same at every size.
+    docs = docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
     # Only repeated rows of one document need a pass that holds whole rows together.
     return docs.dropDuplicates(["doc_id"]) if kept.where("rows > 1").limit(1).count() else docs
