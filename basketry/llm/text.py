@@ -103,7 +103,8 @@ def kept_rows(docs: DataFrame, judge: Callable[[], Callable[[bytes], bool]]) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = judge()
         for batch in batches:
-            keep = pa.array([passes(text.as_py()) for text in batch.column(batch.num_columns - 1)], pa.bool_())
-            yield batch.select(range(batch.num_columns - 1)).filter(keep)
+            raw = batch.column(at).cast(pa.binary())
+            yield batch.filter(pa.array([passes(text.as_py() or b"") for text in raw], pa.bool_()))
 
-    return docs.select("*", utf8("text").alias("_utf8_of_text")).mapInArrow(run, docs.schema)
+    at = docs.columns.index("text")
+    return docs.mapInArrow(run, docs.schema)
