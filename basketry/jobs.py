@@ -140,19 +140,35 @@ def build_model_datasets(spark: SparkSession, folder: str) -> DataFrame:
         advanced, f"{out}/model", gate=feature_build.consistency_gate(stored, matrix))
 
 
-def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the five stored base tables as external catalog tables and describe them."""
-    locations = {
-        "aisles": f"{folder}/aisles.parquet",
-        "departments": f"{folder}/departments.parquet",
-        "products": f"{folder}/products.parquet",
-        "orders": f"{folder}/{TableFolder.ORDERS_FILE}.parquet",
-        "order_products": f"{folder}/order_products.parquet",
-    }
+def export_model_datasets_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The four exported CSV datasets, several files each, read back by field position."""
+    t, out, stored, matrix = _stored_build(spark, folder)
+    advanced = datasets.advanced_features(matrix, t.orders, t.order_products)
+    feature_build.build_model_datasets(advanced, f"{out}/model", files=4)
+    return feature_build.read_model_datasets(spark, f"{out}/model")
+
+
+def _register_base_tables(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    """Register the folder's stored tables in a database of their own; returns its name."""
+    locations = {t: f"{folder}/{TableFolder.ORDERS_FILE if t == 'orders' else t}.parquet" for t in tables}
     database = f"{DATABASE}_raw"
     catalog.register_tables(spark, database, locations,
                             f"{new_work_dir(spark, 'catalog')}/{database}.db")
-    return catalog.describe_tables(spark, database, list(locations))
+    catalog.verify_tables(spark, database, locations)
+    return database
+
+
+def register_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the five stored base tables as external catalog tables, count and describe them."""
+    database = _register_base_tables(spark, folder, catalog.CATALOG_TABLES)
+    return catalog.describe_tables(spark, database, catalog.CATALOG_TABLES)
+
+
+def build_feature_tables_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The four feature tables built from the catalog's orders and order_products."""
+    database = _register_base_tables(spark, folder, ("orders", "order_products"))
+    stored = feature_build.build_feature_tables_from_catalog(spark, database, new_work_dir(spark, "features"))
+    return feature_build.all_features(stored)
 
 
 def user_cadence_report(spark: SparkSession, folder: str) -> DataFrame:

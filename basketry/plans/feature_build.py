@@ -21,8 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.operators import datasets, features, history, quality
 from basketry.schemas import LABEL, MODEL_FEATURES, TEST_ID_COLUMNS
@@ -124,6 +125,36 @@ def build_model_datasets(advanced: DataFrame, out: str, files: int = 1,
     return rows
 
 
+def _csv_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a headerless CSV export with the number of their file and line."""
+    rows = spark.read.schema(schema).csv(path).select(
+        "*", F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("_file"),
+        F.col("_metadata.file_block_start").alias("_from"), F.monotonically_increasing_id().alias("_id"))
+    line = F.row_number().over(Window.partitionBy("_file").orderBy("_from", "_id"))
+    return rows.withColumn("_line", line).drop("_from", "_id")
+
+
+def read_model_datasets(spark: SparkSession, out: str) -> DataFrame:
+    """The four CSV datasets that ``build_model_datasets`` exported, read back by field position.
+
+    One row per line of ``train``, ``validation`` and ``test``; a test row takes its ids from the
+    ``test_id`` line in the same place. Raises when these two differ in length.
+    """
+    kinds = spark.read.parquet(f"{out}/{ADVANCED_TABLE}").schema
+    of = lambda names: T.StructType([T.StructField(n, kinds[n].dataType) for n in names])
+    ids, test = (_csv_lines(spark, f"{out}/{name}", of(columns)) for name, columns in
+                 (("test_id", TEST_ID_COLUMNS), ("test", MODEL_FEATURES)))
+    aligned = test.join(ids, ["_file", "_line"])
+    lines = [df.count() for df in (test, ids, aligned)]
+    if len(set(lines)) > 1:
+        raise ValueError(f"test holds {lines[0]} lines, test_id {lines[1]}, of which {lines[2]} lie in the same place")
+    parts = [spark.read.schema(of([LABEL, *MODEL_FEATURES])).csv(f"{out}/{name}").withColumn("dataset", F.lit(name))
+             for name in ("train", "validation")]
+    rows = (parts[0].unionByName(parts[1])
+            .unionByName(aligned.drop("_file", "_line").withColumn("dataset", F.lit("test")), allowMissingColumns=True))
+    return rows.select("dataset", "user_id", "product_id", "eval_set", LABEL, *MODEL_FEATURES)
+
+
 def consistency_checks(stored: Mapping[str, DataFrame], matrix: DataFrame,
                        advanced: DataFrame, rows: DataFrame) -> DataFrame:
     """The invariants of ``quality.feature_consistency_check`` over one build's stored tables."""
@@ -183,3 +214,29 @@ def refresh_features(orders: DataFrame, new_lines: DataFrame, out: str, database
     stored = _write_features(spark, orders, spark.read.parquet(f"{out}/{PAIR_STATE_TABLE}"), out)
     stored[MATRIX_TABLE] = build_feature_matrix(spark, out, database, f"{out}/{MATRIX_TABLE}")
     return stored
+
+
+#: The four stored feature tables side by side, under the names their reports use.
+REPORT_NAMES = {"user_cadence": "user_features_1", "user_basket": "user_features_2",
+                "user_product_features": "up_features", "product_features": "prd_features"}
+_FEATURE_SQL = {"user_cadence": features.USER_CADENCE_SQL, "user_basket": features.USER_BASKET_SQL,
+                "user_product_features": features.USER_PRODUCT_FEATURES_SQL, "product_features": features.PRODUCT_FEATURES_SQL}
+STORED_FEATURES = ["user_id", "product_id", "max_order_number", "sum_days_prior", "avg_days_prior", "num_product_bought",
+                   "num_distinct_product_bought", "reordered_ratio", "number_of_orders", "prod_min_order_num", "prod_max_order_num",
+                   "seq_add_to_order", "num_product_ordered", "sum_reordered", "seq_is_one", "seq_is_two"]
+ALL_FEATURES_SQL = f"SELECT table_name, {', '.join(STORED_FEATURES)} FROM (" + " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, * FROM ({_FEATURE_SQL[table]})" for table, name in REPORT_NAMES.items()) + ")"
+EXPORTED_DATASETS_SQL = f"""
+SELECT dataset, CASE WHEN dataset = 'test' THEN user_id END AS user_id, CASE WHEN dataset = 'test' THEN product_id END AS product_id,
+       CASE WHEN dataset = 'test' THEN eval_set END AS eval_set, {LABEL}, {', '.join(MODEL_FEATURES)}
+FROM ({datasets.MODEL_DATASETS_SQL})
+"""
+
+
+def all_features(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The four stored feature tables in one frame, ``table_name`` telling them apart; absent columns are NULL."""
+    parts = [stored[table].withColumn("table_name", F.lit(name)) for table, name in REPORT_NAMES.items()]
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    return whole.select("table_name", *STORED_FEATURES)

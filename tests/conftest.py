@@ -13,7 +13,8 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["aisles", "departments", "products", "user_orders", "order_products", "landing_files"]
+TABLES = ["aisles", "departments", "products", "user_orders", "order_products", "landing_files",
+          "order_exports", "order_export_rows"]
 
 
 def data_dir(name: str) -> str:
