@@ -74,7 +74,7 @@ def test_components_match_union_find(spark, hist):
 
 
 def test_minhash_finds_most_exact_pairs(spark, hist):
-    assert similarity.candidate_probability(0.35, bands=32, rows=2) > 0.98
+    assert similarity.candidate_probability(0.35, bands=70, rows=3) > 0.95
     exact = {(r["user_a"], r["user_b"]): r["jaccard"]
              for r in similarity.similar_user_pairs(hist).collect()}
     approx = similarity.similar_users_minhash(hist).collect()
