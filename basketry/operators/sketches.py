@@ -32,12 +32,9 @@ def approx_distinct_pairs(history: DataFrame, rsd: float = 0.005) -> DataFrame:
 def approx_top_products(history: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of the non-NULL history lines, with their line counts."""
     per = (history.where(F.col("product_id").isNotNull())
-           .groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
-    # The total comes from the per-product counts (one row per product), so
-    # the history is scanned once.
-    total = F.sum("n").over(Window.partitionBy())
-    return (per.withColumn("_total", total)
-            .where(F.col("n") >= F.lit(share) * F.col("_total"))
+           .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    total = per.agg(F.sum("n")).head()[0] or 0
+    return (per.where(F.col("n") >= F.lit(share * total))
             .select("product_id", F.col("n").cast("double").alias("approx_lines")))
 
 

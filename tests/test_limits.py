@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from basketry.operators import baskets, graph, models
+from basketry.operators import baskets, graph, models, quality
 from basketry.sources import catalog
-from basketry.streaming import ingest
+from basketry.streaming import ingest, live
 
 DAY = 86_400
 
@@ -100,3 +100,42 @@ def test_capped_pagerank_raises(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (2, 3, 5.0), (3, 2, 5.0)], "src long, dst long, weight double")
     with pytest.raises(RuntimeError, match="after 2 rounds"):
         graph.pagerank(edges, max_rounds=2)
+
+
+def test_small_batch_rewrites_only_the_users_it_touches(spark, scratch):
+    orders = spark.createDataFrame([(o, o % 20, "prior", 1 + o // 20, 1, 1, None) for o in range(60)],
+                                   "order_id long, user_id long, eval_set string, order_number int, order_dow int, "
+                                   "order_hour_of_day int, days_since_prior double")
+    watch, out = f"{scratch}/in", f"{scratch}/out"
+    everything = []
+
+    def land(name, rows, ckpt="ckpt"):
+        put(watch, name, "order_id,product_id,add_to_cart_order,reordered\n" + "".join(f"{o},{p},1,{r}\n" for o, p, r in rows), 0)
+        live.stream_product_features(spark, watch, orders, out, f"{scratch}/{ckpt}", buckets=8)
+        everything.extend(rows)
+        want = {}
+        for p in {p for _, p, _ in everything}:
+            own = [(o, r) for o, q, r in everything if q == p]
+            buyers = [o % 20 for o, _ in own]
+            flags = [r for _, r in own if r != ""]
+            want[p] = (len(own), sum(flags) if flags else None, len(set(buyers)), sum(buyers.count(u) > 1 for u in set(buyers)))
+        got = {r[0]: tuple(r)[1:] for r in spark.read.parquet(f"{out}/{live.PRODUCT_TABLE}").collect()}
+        assert got == want
+        return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(f"{out}/{live.PAIR_STATE}")
+                for f in names if f.startswith("part-")}
+
+    first = land("a.csv", [(o, o % 3, 0) for o in range(40)] + [(5, 9, "")])
+    second = land("b.csv", [(45, 1, 1), (25, 9, "")])
+    assert len(set(second) - set(first)) == 1 and set(first) <= set(second)
+    for i in range(4):
+        last = land(f"c{i}.csv", [(45, 1, 1)])
+    assert len(last) == len(second)  # two versions of the touched bucket, however many batches
+
+
+def test_copies_of_a_line_are_all_accounted_for(spark):
+    lines = spark.createDataFrame([(1, 1, 1, 0, f) for f in (3, 2) for _ in range(2100)],
+                                  "order_id long, product_id long, add_to_cart_order int, reordered int, file_id long")
+    clean, bad = quality.split_checked_lines(lines.selectExpr("*", "CAST(NULL AS STRING) reason"))
+    assert [r.first_file_id for r in clean.collect()] == [2]
+    assert {(r.file_id, r.reason): r["count"] for r in bad.groupBy("file_id", "reason").count().collect()} == {
+        (2, "repeat"): 2099, (3, "repeat"): 2100}
