@@ -43,17 +43,6 @@ def advanced_features(matrix: DataFrame, orders: DataFrame, lines: DataFrame) ->
                         for c in ADVANCED_COLUMNS])
 
 
-def split_by_eval_set(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows with eval_set exactly 'train', rows with exactly 'test'); others land in neither."""
-    ev = F.col("eval_set")
-    return df.where(ev == F.lit("train")), df.where(ev == F.lit("test"))
-
-
-def fill_label(df: DataFrame) -> DataFrame:
-    """Turn a NULL label into 0 and make it an ``int``; NULL features stay NULL."""
-    return df.withColumn(LABEL, F.coalesce(F.col(LABEL), F.lit(0)).cast("int"))
-
-
 def train_validation_split(df: DataFrame, weights=(SPLIT_TRAIN_SHARE, 1 - SPLIT_TRAIN_SHARE),
                            seed: int = SPLIT_SEED, method: str = "hash"
                            ) -> tuple[DataFrame, DataFrame]:
@@ -74,27 +63,11 @@ def train_validation_split(df: DataFrame, weights=(SPLIT_TRAIN_SHARE, 1 - SPLIT_
     return df.where(cond), df.where(~cond)
 
 
-def model_columns(df: DataFrame) -> DataFrame:
-    """The 18 model features only, in their fixed order."""
-    return df.select(*MODEL_FEATURES)
-
-
 def split_features_label(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(features without the label, the label alone)."""
     return df.drop(LABEL), df.select(LABEL)
 
 
-def label_first(df: DataFrame) -> DataFrame:
-    """The label, then the 18 features."""
-    return df.select(LABEL, *MODEL_FEATURES)
-
-
-def scoring_set(test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(ids, features) of test rows, both sorted by user and product so they align by position."""
-    ordered = test.orderBy("user_id", "product_id")
-    return ordered.select(*TEST_ID_COLUMNS), ordered.select(*MODEL_FEATURES)
-
-
 def model_datasets(advanced: DataFrame, seed: int = SPLIT_SEED,
                    share: float = SPLIT_TRAIN_SHARE) -> DataFrame:
     """All model rows tagged with ``dataset``: train, validation or test.

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from basketry.operators import datasets, features, history, quality
 from basketry.schemas import LABEL, MODEL_FEATURES, TEST_ID_COLUMNS
 from basketry.sources import catalog, csv_ingest, sinks
+from basketry.sources.tables import scan_table
 
 FEATURE_TABLES = ("user_cadence", "user_basket", "user_product_features", "product_features")
 HISTORY_TABLE = "order_products_prior"
@@ -74,8 +75,8 @@ def _write_features(spark: SparkSession, orders: DataFrame, pairs: DataFrame, ou
 def build_feature_tables_from_catalog(spark: SparkSession, database: str,
                                       out: str) -> dict[str, DataFrame]:
     """``build_feature_tables`` over the catalog tables ``orders`` and ``order_products``."""
-    return build_feature_tables(spark.table(f"`{database}`.`orders`"),
-                                spark.table(f"`{database}`.`order_products`"), out, database)
+    return build_feature_tables(scan_table(spark, database, "orders"),
+                                scan_table(spark, database, "order_products"), out, database)
 
 
 def build_feature_matrix(spark: SparkSession, features_dir: str, database: str, out: str,

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one or more Parquet paths with the schema from their footers."""
-    return spark.read.parquet(*paths)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 
 from basketry import schemas
-from basketry.operators import baskets, features, history, insights, quality, reports
+from basketry.operators import baskets, datasets, features, history, insights, quality, reports
 from tests import fixtures as fx
 from tests.conftest import rows_of
 
@@ -115,3 +115,10 @@ def test_names_that_differ_in_case_and_space(spark):
                                      schemas.PRODUCTS)
     assert rows_of(insights.duplicate_product_names(products).collect()) == rows_of([
         (1, " Green  Tea", "green tea", 2), (2, "GREEN TEA ", "green tea", 2), (4, "ÉCLAIR", "éclair", 2), (5, "éclair", "éclair", 2)])
+
+
+def test_features_and_label_part_ways(spark):
+    rows = spark.createDataFrame([(1, 0.5), (0, None)], "reordered int, up_order_rate double")
+    x, y = datasets.split_features_label(rows)
+    assert (x.columns, y.columns) == (["up_order_rate"], ["reordered"])
+    assert rows_of(x.collect()) == rows_of([(0.5,), (None,)]) and rows_of(y.collect()) == [(0,), (1,)]
