@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import (baskets, datasets, features, graph, history, insights, models,
-                                quality, reports, similarity, sketches)
+from basketry.operators import (baskets, datasets, drift, exports, features, graph, history, insights,
+                                models, quality, reports, repurchase, similarity, sketches)
 from basketry.plans import data_quality, feature_build, model_jobs
 from basketry.sources import catalog, landing, sinks
 from basketry.sources.tables import TableFolder
@@ -274,6 +274,18 @@ def user_top_products(spark: SparkSession, folder: str) -> DataFrame:
         features.user_product_features(_history(TableFolder(spark, folder))))
 
 
+def next_basket_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each user's most bought products predict the reorders of the train order, by list length."""
+    t = TableFolder(spark, folder)
+    return repurchase.next_basket_backtest(user_top_products(spark, folder), t.orders, t.order_products)
+
+
+def products_due_for_reorder(spark: SparkSession, folder: str) -> DataFrame:
+    """Products each user is due to buy again, by the user's own rhythm."""
+    t = TableFolder(spark, folder)
+    return repurchase.products_due_for_reorder(t.orders, _history(t))
+
+
 def never_reordered_products(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue products never bought or never reordered."""
     t = TableFolder(spark, folder)
@@ -338,6 +350,19 @@ def latest_file_per_table(spark: SparkSession, folder: str) -> DataFrame:
     return landing.latest_file_per_table(TableFolder(spark, folder).landing_files)
 
 
+def reload_order_lines_from_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the loaded order lines with those of the files the landing folder holds now."""
+    t = TableFolder(spark, folder)
+    return catalog.publish_table(landing.present_order_lines(t.order_products, t.landing_files), DATABASE,
+                                 "order_lines", f"{new_work_dir(spark, 'reload')}/order_lines")
+
+
+def order_export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders each export of the order headers adds, changes or withdraws."""
+    t = TableFolder(spark, folder)
+    return exports.order_export_changes(t.table("order_exports"), t.table("order_export_rows"))
+
+
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and positive share of the train and validation datasets."""
     return quality.label_balance(datasets.model_datasets(advanced_features(spark, folder)))
@@ -348,6 +373,11 @@ def feature_summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feature_summary_statistics(advanced_features(spark, folder))
 
 
+def train_test_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model feature, how differently train and test candidates are spread."""
+    return drift.train_test_feature_drift(advanced_features(spark, folder))
+
+
 def _stored_build(spark: SparkSession, folder: str):
     t = TableFolder(spark, folder)
     out, stored = _build_tables(spark, folder)

@@ -18,6 +18,7 @@ from basketry.schemas import BASE_SCHEMAS, SNAPSHOT_TABLES
 # The bucket whose creations start loads, and the key prefix of each table.
 WATCHED_BUCKET = "grocer-landing-dev"
 CREATED_EVENT_PREFIX = "ObjectCreated:"
+REMOVED_EVENT_PREFIX = "ObjectRemoved:"
 KEY_ROOT = "data_csv/"
 ROUTED_TABLES = tuple(BASE_SCHEMAS)
 
@@ -60,6 +61,26 @@ def latest_file_per_table(notices: DataFrame, tables: Sequence[str] = SNAPSHOT_T
     return newest.select("target_table", "n.file_id", "n.object_key", "n.event_time")
 
 
+def files_present(notices: DataFrame, table: str, bucket: str = WATCHED_BUCKET) -> DataFrame:
+    """``file_id`` of every object that lies under the table's prefix after all notices.
+
+    The latest notice of a key decides (ties: larger id): a creation leaves that version in the
+    folder, a removal leaves nothing. Repeated notices change nothing.
+    """
+    created = F.col("event_name").startswith(CREATED_EVENT_PREFIX)
+    latest = (notices
+              .where((F.col("bucket") == bucket) & F.col("object_key").startswith(f"{KEY_ROOT}{table}/")
+                     & (created | F.col("event_name").startswith(REMOVED_EVENT_PREFIX)))
+              .groupBy("object_key").agg(F.max(F.struct("event_time", "file_id", created.alias("created"))).alias("n")))
+    return latest.where("n.created").select("n.file_id")
+
+
+def present_order_lines(lines: DataFrame, notices: DataFrame, bucket: str = WATCHED_BUCKET) -> DataFrame:
+    """The order lines of all files that the landing folder holds now, repeats included."""
+    return (lines.join(files_present(notices, "order_products", bucket), "file_id", "left_semi")
+            .select(*BASE_SCHEMAS["order_products"].names))
+
+
 _ROUTE_CASE = " ".join(f"WHEN starts_with(object_key, '{KEY_ROOT}{t}/') THEN '{t}'"
                        for t in ROUTED_TABLES)
 
@@ -80,3 +101,14 @@ WITH r AS ({ROUTE_LANDING_EVENTS_SQL}), k AS (
   FROM r WHERE target_table IN ({_SNAPSHOTS}))
 SELECT target_table, file_id, object_key, event_time FROM k WHERE n = 1
 """
+
+PRESENT_ORDER_LINES_SQL = f"""
+WITH n AS (
+  SELECT file_id, event_name,
+         row_number() OVER (PARTITION BY object_key ORDER BY event_time DESC, file_id DESC) AS place
+  FROM landing_files
+  WHERE bucket = '{WATCHED_BUCKET}' AND starts_with(object_key, '{KEY_ROOT}order_products/')
+    AND (starts_with(event_name, '{CREATED_EVENT_PREFIX}') OR starts_with(event_name, '{REMOVED_EVENT_PREFIX}')))
+SELECT order_id, product_id, add_to_cart_order, reordered FROM order_products
+WHERE file_id IN (SELECT file_id FROM n WHERE place = 1 AND starts_with(event_name, '{CREATED_EVENT_PREFIX}'))
+"""
