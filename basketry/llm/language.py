@@ -127,9 +127,14 @@ def fold(folds: int):
 
 
 def with_known_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
-    """The documents written in some language, columns unchanged; texts without one are rejected."""
+    """The documents written in some language, columns unchanged; texts without one are rejected.
+
+    Without profiles no language can be told, so only texts without a letter go.
+    """
     def judge():
         known = Profiles(profiles)
+        if not known.names:
+            return lambda text: len(ngrams(text)) > 0
         return lambda text: known.nearest(text)[0] != UNKNOWN
 
     return kept_rows(docs, judge)

@@ -300,3 +300,9 @@ def test_empty_tables(spark, docs):
                                       lambda d: suffix_tree.scores(d, F.lit(True)),
                                       lambda d: decontamination.contaminated(d, d.select(F.col("doc_id").alias("item_id"), "text")))] == [0] * 10
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "Some words", None), (2, "123 !", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
+    kept = language.with_known_language(docs, language.language_profiles(docs))
+    assert [r.doc_id for r in kept.collect()] == [1]
