@@ -1,16 +1,21 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The alphabet is the corpus' most frequent words, one symbol for all others, and the
-end of a text. A context of one to three symbols stays in the tree only if what follows
-it differs enough from what follows its own suffix. Each text is scored with the
-longest context kept at every position; a word outside the alphabet adds its share of
-the other words. Word counts cover the whole training corpus: frequent words are
-looked up where the text is read, the rest through a join.
+Every word is a symbol, and so is the end of a text. A context of one to three words stays
+in the tree only if what follows it differs enough from what follows its own suffix; there
+is no limit to how many stay. Words too rare to give such evidence share one count after
+each context. Each text is scored with the longest context kept at every position.
+
+A kept context changes a word's probability by a factor, so a text's score is a sum of
+weights: one for each run of words in it that the tree knows. The tree is thus a table of
+runs, named by hashes, and texts meet it in a join. Its most frequent rows are looked up
+where the text is read, which saves their way through the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +25,10 @@ from pyspark.sql import functions as F
 from .storage import stored
 from .text import LOWER, mix, slices, summed, utf8, word_hashes, word_spans
 
-#: Symbols of the alphabet (0: any other word, END: end of a text), contexts kept, words looked up directly.
-SYMBOLS, STATES, HEAD = 256, 4096, 200_000
-OTHER, END, DEPTH = 0, SYMBOLS - 1, 3
+#: Words in the longest context; rows of the model that are looked up directly, the rest are joined.
+DEPTH, HEAD = 3, 500_000
+#: Bits of a hash that number the places of a ``Filter``.
+PLACES = 26
 #: Evidence, in nats, that a context must give beyond its suffix.
 GAIN = 200.0
 #: The hash that stands for the end of a text.
@@ -58,99 +64,150 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-class Alphabet:
-    """Counts of the most frequent words, and the symbol of each word."""
+def _turned(h: np.ndarray) -> np.ndarray:
+    return h << np.uint64(1) | h >> np.uint64(63)
 
-    def __init__(self, word: np.ndarray, n: np.ndarray):
-        self.rank = np.argsort(word)
-        self.word, self.n = word[self.rank], n[self.rank]
-        # The words come most frequent first; those right behind the end of texts get symbols.
-        place = np.cumsum(word != END_HASH)[self.rank]
-        self.symbol = np.where(self.word == END_HASH, END, np.where(place < END, place, OTHER)).astype(np.uint32)
 
-    def find(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count and symbol of each token; count -1 where the word is not among the frequent ones."""
-        if not len(self.word):
-            return np.full(len(h), -1), np.where(h == END_HASH, END, OTHER).astype(np.uint32)
-        at = np.minimum(np.searchsorted(self.word, h), len(self.word) - 1)
-        there = self.word[at] == h
-        return np.where(there, self.n[at], -1), np.where(h == END_HASH, END, np.where(there, self.symbol[at], OTHER)).astype(np.uint32)
+def turned(h: Column) -> Column:
+    """``_turned`` for a column. A run's hash is that of the run before its last word, turned, xor the last word's."""
+    return F.shiftleft(h, 1).bitwiseOR(F.shiftrightunsigned(h, 63))
 
 
-def _histories(symbol: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The three symbols before each token, latest lowest; before its start, a text has ends."""
-    past = np.zeros(len(symbol), np.uint32)
-    for back in range(1, DEPTH + 1):
-        before = np.full(len(symbol), END, np.uint32)
-        same = owner[back:] == owner[:-back]
-        before[back:][same] = symbol[:-back][same]
-        past |= before << np.uint32(8 * (back - 1))
-    return past
+def _runs(h: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of one word, two and so on, at every token: ``context, short, run, there``.
 
+    ``run`` is the context with the token, ``short`` the same without its first word. An end
+    stands before each text; ``there`` is false where a context would reach beyond it.
+    """
+    place = np.arange(len(h)) - np.searchsorted(owner, owner)
+    run = h
+    for depth in range(DEPTH):
+        context = np.r_[END_HASH, run[:-1]]
+        short, run = run, _turned(context) ^ h
+        yield context, short, run, place >= depth
+
+
+class Filter:
+    """Tells hashes that are surely not in a column from those that may be; as large for any column."""
+
+    def __init__(self, hashes: DataFrame):
+        name = hashes.columns[0]
+        place = F.shiftrightunsigned(name, 64 - PLACES)
+        rows = (hashes.groupBy(F.shiftright(place, 6).alias("at"))
+                .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({name}, {64 - PLACES}) & 63 as int))")).alias("bits")).toArrow())
+        self.bits = np.zeros(1 << PLACES - 6, np.uint64)
+        self.bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().astype(np.int64).view(np.uint64)
+
+    def may_have(self, h: np.ndarray) -> np.ndarray:
+        place = h >> np.uint64(64 - PLACES)
+        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _merged(run: np.ndarray, n: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """Each run once, with the sum of its counts and its other columns."""
+    order = np.argsort(run)
+    run = run[order]
+    first = np.flatnonzero(np.r_[True, run[1:] != run[:-1]][:len(run)])
+    return [run[first], np.add.reduceat(n[order], first) if len(run) else n, *(x[order[first]] for x in others)]
 
-def symbol_runs(docs: DataFrame, alphabet) -> DataFrame:
-    """``past, next, n``: how often each symbol follows each three symbols in all texts."""
+
+def followers(docs: DataFrame, depth: int, common, contexts) -> DataFrame:
+    """``short, context, n``: how often each word follows each context of ``depth`` words that may be in ``contexts``.
+
+    ``short`` is the run of the context without its first word and the word that follows. All
+    words that are not ``common`` share a row, whose ``short`` is no run's hash.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for _, _, data, bounds in slices(batch.column(0)):
                 h, owner = _tokens(data, bounds)
-                symbol = alphabet.value.find(h)[1]
-                parts.append(summed(_histories(symbol, owner).astype(np.int64) << 8 | symbol))
+                context, short, run, there = next(islice(_runs(h, owner), depth - 1, None))
+                at = np.flatnonzero(there & contexts.value.may_have(context))
+                known = common.value.may_have(h[at])
+                parts.append(_merged(np.where(known, run[at], context[at]), np.ones(len(at), np.int64),
+                                     np.where(known, short[at], ~context[at]), context[at]))
             if parts:
-                run, n = summed(*map(np.concatenate, zip(*parts, strict=True)))
-                yield _batch(["past", "next", "n"], run >> 8, run & 255, n.astype(np.int64))
+                _, n, short, context = _merged(*map(np.concatenate, zip(*parts, strict=True)))
+                yield _batch(["short", "context", "n"], short.view(np.int64), context.view(np.int64), n)
 
-    return (docs.select(utf8("text").alias("text")).mapInArrow(count, "past long, next long, n long")
-            .groupBy("past", "next").agg(F.sum("n").alias("n")))
+    return (docs.select(utf8("text").alias("text")).mapInArrow(count, "short long, context long, n long")
+            .repartition("short").groupBy("short", "context").agg(F.sum("n").alias("n")))
 
 
-def tree(runs: DataFrame) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """``contexts, log10``: the contexts kept as (length, symbols), and after each the next symbols' probabilities.
+def least_count(total: int) -> float:
+    """Occurrences without which nothing gives ``GAIN``: n of them give at most ``n * log(total / n)``."""
+    return next((n for n in range(1, int(GAIN) + 2) if n < total and n * np.log(total / n) > GAIN), float("inf"))
 
-    A context is kept if ``n * KL(next | context, next | suffix)`` exceeds ``GAIN``; if more than
-    a third of ``STATES`` of one length do, those with the most evidence. Their suffixes are
-    kept as well. Probabilities are smoothed with those of the longest kept suffix.
+
+def tree(train: DataFrame, counts: DataFrame, total: int, distinct: int) -> tuple[DataFrame, Filter, Filter]:
+    """``run, n, weight`` of the tree, the words common enough to be told apart, and the contexts kept.
+
+    A context is kept if ``n * KL(next | context, next | suffix)`` exceeds ``GAIN``, or if it is the
+    suffix of one that is. After it, a word has the probability ``(n(word) + rest * p(word | suffix)) /
+    (n + kinds)``: ``kinds`` counts the different common words seen there, ``rest`` is that and the
+    number of rare ones. A run can have two rows, one as a context and one as a word after a context.
     """
-    levels = [runs.groupBy(F.col("past").bitwiseAND((1 << 8 * d) - 1).alias("context"), "next")
-              .agg(F.sum("n").alias("n")) for d in range(DEPTH + 1)]
-    kept = {(0, 0)}
-    for depth in range(1, DEPTH + 1):
-        suffix = F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1)
-        own = levels[depth].join(levels[depth].groupBy("context").agg(F.sum("n").alias("all"))
-                                 .where(F.col("all") * float(np.log(SYMBOLS)) > GAIN), "context")
-        short = levels[depth - 1].select(F.col("context").alias("suffix"), "next", F.col("n").alias("m"))
-        short = short.join(short.groupBy("suffix").agg(F.sum("m").alias("every")), "suffix")
-        gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("all") * F.col("every") / F.col("m")))
-        best = (own.withColumn("suffix", suffix).join(short, ["suffix", "next"]).groupBy("context")
-                .agg(gain.alias("gain")).where(F.col("gain") > GAIN)
-                .orderBy(F.desc("gain"), "context").limit(STATES // DEPTH).collect())
-        kept |= {(d, r.context & (1 << 8 * d) - 1) for r in best for d in range(depth + 1)}
-    contexts = sorted(kept)
-    wanted = F.broadcast(runs.sparkSession.createDataFrame(contexts, "depth int, context long"))
-    seen = [level.withColumn("depth", F.lit(d)) for d, level in enumerate(levels)]
-    seen = seen[0].unionByName(seen[1]).unionByName(seen[2]).unionByName(seen[3]).join(wanted, ["depth", "context"]).toArrow()
-    place = {c: i for i, c in enumerate(contexts)}
-    counts = np.zeros((len(contexts), SYMBOLS))
-    row = [place[c] for c in zip(seen["depth"].to_pylist(), seen["context"].to_pylist(), strict=True)]
-    counts[row, seen["next"].to_numpy()] = seen["n"].to_numpy()
-    p = np.full((len(contexts), SYMBOLS), 1 / SYMBOLS)
-    for i, (depth, context) in enumerate(contexts):
-        short = next((place[d, context & (1 << 8 * d) - 1] for d in range(depth - 1, -1, -1)
-                      if (d, context & (1 << 8 * d) - 1) in place), 0)
-        p[i] = (counts[i] + 5 * p[short]) / (counts[i].sum() + 5)
-    return contexts, np.log10(p)
-
-
-def states(contexts: list[tuple[int, int]]) -> np.ndarray:
-    """The longest kept context, by its place in ``contexts``, of every three-symbol history."""
-    state = np.zeros(1, np.int16)
+    context = train.sparkSession.sparkContext
+    least = least_count(total)
+    below = counts.where(F.col("n") >= least).select(
+        F.col("word").alias("run"), F.lit(0).cast("long").alias("short"), "n", ((F.col("n") + 1) / (total + distinct + 1)).alias("p"))
+    words = Filter(below.select("run"))
+    common = context.broadcast(words)
+    listed = below.agg(F.coalesce(F.sum("n"), F.lit(0))).head()[0]
+    shorter = F.broadcast(train.sparkSession.createDataFrame([(0, total, total - listed)], "suffix long, every long, every_rare long"))
+    levels = []
     for depth in range(1, DEPTH + 1):
-        state = np.tile(state, SYMBOLS)
-        for i, (d, context) in enumerate(contexts):
-            if d == depth:
-                state[context] = i
-    return state
+        # What ends a text has nothing after it, and never comes up as a context of two words or more.
+        frequent = below.where(F.col("n") >= least).select(F.col("run").alias("context"), F.col("short").alias("suffix"))
+        found = followers(train, depth, common, context.broadcast(Filter(frequent.select("context"))))
+        seen = stored(found.join(below.select(F.col("run").alias("short"), F.col("n").alias("m"), F.col("p").alias("q")), "short", "left"), "followers")
+        rare = F.col("m").isNull()
+        sums = (seen.groupBy("context").agg(F.sum("n").alias("all"), F.count("m").alias("kinds"),
+                                            F.sum(F.when(rare, F.col("n")).otherwise(0)).alias("rare"),
+                                            F.sum(F.when(~rare, F.col("n") * F.log(F.col("n") / F.col("m"))).otherwise(0.0)).alias("told"))
+                .join(frequent, "context").join(shorter, "suffix"))
+        gain = (F.col("told") + F.when(F.col("rare") > 0, F.col("rare") * F.log(F.col("rare") / F.col("every_rare"))).otherwise(0.0)
+                + F.col("all") * F.log(F.col("every") / F.col("all")))
+        tested = stored(sums.select("context", "suffix", "all", "kinds", "rare", (gain > GAIN).alias("passes")), "contexts")
+        shorter = tested.select(F.col("context").alias("suffix"), F.col("all").alias("every"), F.col("rare").alias("every_rare"))
+        rest = F.col("kinds") + F.col("rare")
+        below = stored(seen.where(~rare).join(tested, "context").select(
+            turned(F.col("context").bitwiseXOR(F.col("suffix"))).bitwiseXOR(F.col("short")).alias("run"), "short", "context", "n",
+            ((F.col("n") + rest * F.col("q")) / (F.col("all") + F.col("kinds"))).alias("p"),
+            F.log10(1 + F.col("n") / (rest * F.col("q"))).alias("weight")), "runs")
+        levels.append((tested, below))
+
+    model, kept, needed = [], [], None
+    for tested, runs in reversed(levels):
+        own = tested.where("passes")
+        if needed is not None:
+            own = own.unionByName(tested.where(~F.col("passes")).join(needed, "context", "left_semi"))
+        own = stored(own, "kept-contexts")
+        needed = own.select(F.col("suffix").alias("context"))
+        kept.append(own.select("context"))
+        rest = F.col("kinds") + F.col("rare")
+        model += [own.select(F.col("context").alias("run"), F.col("all").alias("n"), F.log10(rest / (F.col("all") + F.col("kinds"))).alias("weight")),
+                  runs.join(own, "context", "left_semi").select("run", "n", "weight")]
+    return reduce(DataFrame.unionByName, model), words, Filter(reduce(DataFrame.unionByName, kept))
+
+
+class Head:
+    """Counts of the most frequent words and weights of the most frequent runs."""
+
+    def __init__(self, rows: pa.Table):
+        run = rows["run"].to_numpy().astype(np.int64).view(np.uint64)
+        self.run, row = np.unique(run, return_inverse=True)
+        self.count = np.bincount(row, rows["count"].to_numpy(), len(self.run))
+        self.weight = np.bincount(row, rows["weight"].to_numpy(), len(self.run))
+
+    def find(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each run is here, its count if it is a word, and its weight."""
+        if not len(self.run):
+            return np.zeros(len(h), bool), np.zeros(len(h)), np.zeros(len(h))
+        at = np.minimum(np.searchsorted(self.run, h), len(self.run) - 1)
+        there = self.run[at] == h
+        return there, np.where(there, self.count[at], 0), np.where(there, self.weight[at], 0)
 
 
 def scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -166,54 +223,63 @@ def scores(docs: DataFrame, training: Column) -> DataFrame:
     train = docs.where(training).select("text")
     counts = stored(word_counts(train), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
-    alphabet = context.broadcast(Alphabet(head["word"].to_numpy().astype(np.int64).view(np.uint64), head["n"].to_numpy()))
-    own = alphabet.value
-    listed = own.n[own.symbol != OTHER]
-    other_words = float(np.log10(total - listed.sum() + distinct - len(listed) + 1))
-    model = context.broadcast(tree(stored(symbol_runs(train, alphabet), "symbol-runs")))
+    runs, words, kept = tree(train, counts, total, distinct)
+    model = stored(counts.select(F.col("word").alias("run"), "n", F.col("n").alias("count"), F.lit(0.0).alias("weight"))
+                   .unionByName(runs.select("run", "n", F.lit(0).cast("long").alias("count"), "weight")), "suffix-tree")
+    # All rows of a run have the same n, so they are looked up together or joined together.
+    least = model.select("n").orderBy(F.desc("n")).limit(HEAD).agg(F.coalesce(F.min("n"), F.lit(0))).head()[0]
+    head = context.broadcast(Head(model.where(F.col("n") > least).select("run", "count", "weight").toArrow()))
+    common, contexts = context.broadcast(words), context.broadcast(kept)
 
-    names = ["word", "doc_id", "text_hash", "n", "copies", "tokens", "known", "base", "tree"]
+    names = ["run", "doc_id", "text_hash", "n", "copies", "tokens", "known", "base", "tree"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, log = model.value
-        state = states(contexts)
         for batch in batches:
             ids, hashes = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2).to_numpy()
             for first, end, data, bounds in slices(batch.column(0)):
                 h, owner = _tokens(data, bounds)
-                n, symbol = alphabet.value.find(h)
-                add = lambda x, of=owner, m=end - first: np.bincount(of, x, m)
-                p = log[state[_histories(symbol, owner)], symbol]
-                base = np.log10(np.maximum(n, 0) + 1.0)
-                sums = [np.ones(end - first, np.int64), add(None), add(n > 0).astype(np.int64),
-                        add(base), add(p + np.where(symbol == OTHER, base - other_words, 0))]
-                # Rare words travel one by one; each text's own sums travel with one more row.
-                rare = np.flatnonzero(n < 0)
-                key = np.lexsort((h[rare], owner[rare]))
-                of, word = owner[rare][key], h[rare][key]
-                new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (of[1:] != of[:-1])]) if len(of) else np.empty(0, np.int64)
-                times, of, word = np.diff(np.r_[new, len(of)]), of[new], word[new]
+                able, is_context = common.value.may_have(h), contexts.value.may_have
+                runs, of = [h], [owner]
+                for before, _, run, there in _runs(h, owner):
+                    at = np.flatnonzero(there & able)
+                    at = at[is_context(before[at]) | is_context(run[at])]
+                    runs.append(run[at])
+                    of.append(owner[at])
+                run, of = np.concatenate(runs), np.concatenate(of)
+                there, n, weight = head.value.find(run)
+                add = lambda x, of=of, m=end - first: np.bincount(of, x, m)
+                base = np.log10(n + 1.0)
+                sums = [np.ones(end - first, np.int64), np.bincount(owner, minlength=end - first),
+                        add(n > 0).astype(np.int64), add(base), add(base + weight)]
+                # Rare runs travel one by one; each text's own sums travel with one more row.
+                rare = np.flatnonzero(~there)
+                key = np.lexsort((run[rare], of[rare]))
+                of, run = of[rare][key], run[rare][key]
+                new = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (of[1:] != of[:-1])]) if len(of) else np.empty(0, np.int64)
+                times, of, run = np.diff(np.r_[new, len(of)]), of[new], run[new]
                 row = np.r_[np.arange(end - first), of]
                 filler = mix(hashes[first:end].astype(np.int64).view(np.uint64) ^ np.arange(first, end, dtype=np.uint64))
                 blank = np.zeros(len(of), np.int64)
-                out = [np.r_[filler, word].view(np.int64), ids[first:end][row], hashes[first:end][row],
+                out = [np.r_[filler, run].view(np.int64), ids[first:end][row], hashes[first:end][row],
                        np.r_[np.zeros(end - first, np.int64), times], *(np.r_[s, blank] for s in sums)]
                 yield _batch(names, *out)
 
-    schema = "word long, doc_id long, text_hash long, n long, copies long, tokens long, known long, base double, tree double"
+    schema = "run long, doc_id long, text_hash long, n long, copies long, tokens long, known long, base double, tree double"
     rows = docs.select(utf8("text").alias("text"), F.col("doc_id").cast("long"),
                        F.xxhash64("text").alias("text_hash")).mapInArrow(score, schema)
+    # One row for each run, so that none meets a text's row twice.
+    tail = model.where(F.col("n") <= least).groupBy("run").agg(F.sum("count").alias("c"), F.sum("weight").alias("w"))
     rare = F.coalesce("c", F.lit(0))
     each = F.col("n") * F.log10(rare + 1.0)
-    sums = (rows.join(counts.select("word", F.col("n").alias("c")), "word", "left")
+    sums = (rows.join(tail, "run", "left")
             .groupBy("doc_id", "text_hash")
             .agg(F.sum("copies").alias("copies"), F.sum("tokens").alias("tokens"),
                  F.sum(F.col("known") + F.when(rare > 0, F.col("n")).otherwise(0)).alias("known"),
-                 F.sum(F.col("base") + each).alias("base"), F.sum(F.col("tree") + each).alias("tree")))
+                 F.sum(F.col("base") + each).alias("base"),
+                 F.sum(F.col("tree") + each + F.col("n") * F.coalesce("w", F.lit(0.0))).alias("tree")))
     one = lambda name: F.col(name) / F.col("copies")
+    unit = one("tokens") * float(np.log10(total + distinct + 1))
     return (sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select("doc_id", one("tokens").cast("long").alias("n_tokens"), one("known").cast("long").alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (one("base") - one("tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-                    one("tree").alias("score")))
+                    (one("base") - unit).alias("base_score"), (one("tree") - unit).alias("score")))

@@ -266,6 +266,57 @@ def test_scores_match_counts_and_beat_them(spark):
     assert sum(r.score for r in got if r.doc_id in held_out) > 0.7 * sum(r.base_score for r in got if r.doc_id in held_out)
 
 
+def test_scores_tell_many_words_and_contexts_apart(spark):
+    r = random.Random(5)
+    rows = [(i, " ".join(f"key{k} value{k}" for k in r.choices(range(1500), k=900))) for i in range(100)]
+    got = suffix_tree.scores(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    assert len(got) == 100
+    # After each of the 1500 keys comes one value, which costs next to nothing.
+    assert all(x.score > 0.6 * x.base_score for x in got)
+
+
+def test_scores_match_a_suffix_tree_in_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "HEAD", 20)
+    r = random.Random(6)
+    phrases = ["red cat eats fish", "blue cat sleeps now", "near the fox jumps", "far the fox rests", "dog"] + [f"odd{i} thing" for i in range(90)]
+    rows = [(i, " ".join(r.choices(phrases, [9] * 5 + [0.2] * 90, k=40))) for i in range(120)]
+    texts = {i: [None, *t.split(), None] for i, t in rows}
+    seen = Counter(x for t in texts.values() for x in t[1:])
+    n, v = sum(seen.values()), len(seen)
+    least = min(k for k in range(1, 200) if k * math.log(n / k) > suffix_tree.GAIN)
+    after = {(): Counter(seen)}
+    for t in texts.values():
+        for i in range(1, len(t)):
+            for d in range(1, min(i, 3) + 1):
+                after.setdefault(tuple(t[i - d:i]), Counter())[t[i]] += 1
+
+    def pooled(c):
+        found = Counter()
+        for x, k in after[c].items():
+            found[x if seen[x] >= least else "rare"] += k
+        return found
+
+    kept = set()
+    for c in after:
+        if c and after[c].total() >= least:
+            own, short = pooled(c), pooled(c[1:])
+            if sum(k * math.log(k / own.total() * short.total() / short[x]) for x, k in own.items()) > suffix_tree.GAIN:
+                kept |= {c[i:] for i in range(len(c))}
+    assert {len(c) for c in kept} == {1, 2, 3}
+
+    def p(x, c):
+        if not c:
+            return (seen[x] + 1) / (n + v + 1)
+        common = {y: k for y, k in after[c].items() if seen[y] >= least}
+        rest = len(common) + after[c].total() - sum(common.values())
+        return (common.get(x, 0) + rest * p(x, c[1:])) / (after[c].total() + len(common))
+
+    for row in suffix_tree.scores(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect():
+        t = texts[row.doc_id]
+        longest = [next((c for d in (3, 2, 1) if d <= i and (c := tuple(t[i - d:i])) in kept), ()) for i in range(1, len(t))]
+        assert row.score == pytest.approx(sum(math.log10(p(x, c)) for x, c in zip(t[1:], longest, strict=True)))
+
+
 def test_vector_groups_match_all_pairs(spark):
     r = np.random.default_rng(8)
     centres = r.normal(size=(30, 8))
