@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketry.operators.graph import component_labels
 
 from .storage import stored
-from .text import mix, utf8
+from .text import document_key, mix, utf8
 
 #: Shingles whose bits are added up at a time; cell entries that one task compares.
 PIECE, CELL_ROWS = 1 << 17, 2_000_000
@@ -152,10 +152,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, columns unchanged."""
-    kept = stored(near_duplicates(docs, shingle, max_bits).where("doc_id = component_id")
+    """The document with the smallest id of each group of near-duplicates, columns unchanged.
+
+    Documents with a NULL ``doc_id`` come after the others: one stays if its group has no other.
+    """
+    columns = docs.columns
+    kept = stored(near_duplicates(docs.select(document_key().alias("doc_id"), "text"), shingle, max_bits).where("doc_id = component_id")
                   .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept-documents")
     # Hashing the ids spares a sort of the texts, and the plan stays the same at every size.
-    docs = docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+    docs = docs.withColumn("_key", document_key()).join(
+        kept.select(F.col("doc_id").alias("_key")).hint("shuffle_hash"), "_key", "left_semi")
     # Only repeated rows of one document need a pass that holds whole rows together.
-    return docs.dropDuplicates(["doc_id"]) if kept.where("rows > 1").limit(1).count() else docs
+    return (docs.dropDuplicates(["_key"]) if kept.where("rows > 1").limit(1).count() else docs).select(*columns)

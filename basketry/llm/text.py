@@ -33,6 +33,11 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
+def document_key() -> Column:
+    """The ``doc_id``; without one, a number from 2**62 up that the text decides."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over a 64-bit word."""
     h = (h ^ (h >> np.uint64(32))) * _P1

@@ -223,6 +223,12 @@ def test_shards_have_equal_bytes(spark, shards):
     assert {r.doc_id: r.shard for r in whole.collect()} == {g.doc_id: g.shard for g in got}
 
 
+def test_near_duplicates_without_an_id(spark):
+    rows = [(7, prose(1, 60)), (None, prose(1, 60)), (None, prose(2, 60)), (None, prose(3, 60)), (None, prose(3, 60))]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(7, prose(1, 60)), (0, prose(2, 60)), (0, prose(3, 60))])
+
+
 # Made-up personal data and credentials.
 PRIVATE = ["mail a.b+c@x-y.example.com, or @@ q@z", "at 1.2.3.4 and 999.1.1.1 and 1.2.3.4.5.6.7.8", "pay 4539 1488 0343 6467 now",
            "+1 (988) 555-2485 4539148803436467", "call (988) 555-2485", 'token = "38a6ec953eec92e8f68d7c24ee4c3f71"', "é 日 a@b.co", "+", "0000000000000000",
