@@ -14,6 +14,10 @@ from basketry.llm.storage import stored
 from basketry.sources.tables import read_table
 
 
+#: Bytes of text in a shard.
+SHARD_BYTES = 256 << 20
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return language.with_known_language(docs, language.language_profiles(docs))
 
@@ -32,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return kd_shards.kd_sharded(docs, shards=16)
+    return kd_shards.kd_sharded(docs, target_bytes=SHARD_BYTES)
 
 
 STAGES = [("language", identify_language), ("near-duplicates", drop_near_duplicates), ("decontamination", decontaminate),

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketry.llm import (decontamination, kd_shards, language, mixing, personal_data, repeats,
                           simhash, suffix_tree, token_counts, vectors)
 
@@ -229,6 +230,13 @@ def test_near_duplicates_without_an_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(7, prose(1, 60)), (0, prose(2, 60)), (0, prose(3, 60))])
 
 
+def test_pipeline_cuts_more_shards_from_more_text(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", 5000)
+    docs = spark.createDataFrame([(i, "x" * 99, "a", "en") for i in range(1000)], "doc_id long, text string, source string, lang string")
+    sizes = [r["count"] for r in corpus_pipeline.shard(spark, docs, "").groupBy("shard").count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 55
+
+
 # Made-up personal data and credentials.
 PRIVATE = ["mail a.b+c@x-y.example.com, or @@ q@z", "at 1.2.3.4 and 999.1.1.1 and 1.2.3.4.5.6.7.8", "pay 4539 1488 0343 6467 now",
            "+1 (988) 555-2485 4539148803436467", "call (988) 555-2485", 'token = "38a6ec953eec92e8f68d7c24ee4c3f71"', "é 日 a@b.co", "+", "0000000000000000",
