@@ -32,6 +32,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_AT = re.compile(r"[\[(]at[\])]", re.I)
 LOOSE = {
     "email": re.compile(r"(?<![\w.])[A-Za-z0-9_.+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63}){1,5}", re.I),
     "card": re.compile(r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])"),
@@ -97,7 +98,7 @@ def votes(kind: str, text: str, start: int, end: int) -> str:
 def proposed_spans(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str]]:
     """``kind, start, end, pattern`` of loose matches that no fixed span overlaps; a pattern is kind, votes and shape."""
     found, taken = [], sorted(fixed, key=lambda s: s[1])
-    if not (_DIGIT.search(text) or "at" in text and ("[at]" in text or "(at)" in text)):
+    if not (_DIGIT.search(text) or _AT.search(text)):
         return found
     for kind, pattern in LOOSE.items():
         for m in pattern.finditer(text):

@@ -237,6 +237,12 @@ def test_pipeline_cuts_more_shards_from_more_text(spark, monkeypatch):
     assert len(sizes) == 20 and max(sizes) <= 55
 
 
+def test_spelled_out_addresses_are_proposed_in_any_case():
+    # A made-up address.
+    for text in ("ask jane.doe [AT] example [DOT] com", "ask jane.doe (at] example.com"):
+        assert [s[:2] for s in personal_data.proposed_spans(text, [])] == [(0, 4)]
+
+
 # Made-up personal data and credentials.
 PRIVATE = ["mail a.b+c@x-y.example.com, or @@ q@z", "at 1.2.3.4 and 999.1.1.1 and 1.2.3.4.5.6.7.8", "pay 4539 1488 0343 6467 now",
            "+1 (988) 555-2485 4539148803436467", "call (988) 555-2485", 'token = "38a6ec953eec92e8f68d7c24ee4c3f71"', "é 日 a@b.co", "+", "0000000000000000",
