@@ -25,12 +25,26 @@ PIECE = 16
 #: Characters of items that are searched for at once.
 BLOCK = 20_000_000
 _BREAK = re.compile(r"[\W_]+")
+#: Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+_WORDS = re.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+")
+_INSIDE = re.compile(f"[^ {_UNSPACED}]{{2}}")
 
 
 def plain(text: str) -> str:
     return _BREAK.sub(" ", text.lower()).strip()
 
 
+def identifies(item: str) -> bool:
+    """Whether a plain item is a passage: a single short word is part of any text."""
+    return len(item) >= PIECE or len(_WORDS.findall(item)) > 1
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a part of a plain text starts and ends at the edges of words."""
+    return not any(_INSIDE.fullmatch(text[max(0, at - 1):at + 1]) for at in (start, end))
+
+
 def distance_in(item: str, text: str) -> int:
     """The fewest edits that turn ``item`` into some part of ``text``."""
     where: dict[str, int] = {}
@@ -55,11 +69,11 @@ class Matcher:
     """Finds the items of one block in texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, t) for i, text in items if len(t := plain(text)) >= PIECE]
+        self.items = [(i, t) for i, text in items if identifies(t := plain(text))]
         self.pieces = ahocorasick.Automaton()
         found: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(self.items):
-            n = len(text) // PIECE
+            n = max(1, len(text) // PIECE)
             at = [j * len(text) // n for j in range(n + 1)]
             for a, b in zip(at, at[1:], strict=False):
                 found.setdefault(text[a:b], []).append((k, a))
@@ -76,8 +90,8 @@ class Matcher:
         for end, (size, places) in self.pieces.iter(text):
             for k, offset in places:
                 name, item = self.items[k]
-                start, budget = end - size + 1 - offset, len(item) // PIECE - 1
-                if edits.get(name) == 0 or (k, start) in seen:
+                start, budget = end - size + 1 - offset, max(1, len(item) // PIECE) - 1
+                if edits.get(name) == 0 or (k, start) in seen or len(item) < PIECE and not stands_alone(text, start, end + 1):
                     continue
                 seen.add((k, start))
                 n = 0 if text.startswith(item, max(0, start)) else distance_in(
@@ -100,8 +114,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits``: every benchmark item that a document's whole text holds.
 
     ``benchmark`` holds ``item_id, text``. One edit is allowed per 16 characters beyond the
-    first 16; items with fewer than 16 letters and digits, or a NULL text, identify
-    nothing. Items are searched in blocks of bounded size, each against all documents. A
+    first 16; shorter items must be there as whole words. Items of a single word under 16
+    characters, or with a NULL text, identify nothing. Items are searched in blocks of bounded size, each against all documents. A
     NULL or empty document holds no item; repeated documents are each reported.
     """
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))

@@ -243,6 +243,13 @@ def test_spelled_out_addresses_are_proposed_in_any_case():
         assert [s[:2] for s in personal_data.proposed_spans(text, [])] == [(0, 4)]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who is Cato?"), (2, "中国的首都是哪里？"), (3, "who")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So, who is Cato"), (2, "who is Catopher"), (3, "问中国的首都是哪里"), (4, "who")], "doc_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0), (3, 2, 0)]
+
+
 # Made-up personal data and credentials.
 PRIVATE = ["mail a.b+c@x-y.example.com, or @@ q@z", "at 1.2.3.4 and 999.1.1.1 and 1.2.3.4.5.6.7.8", "pay 4539 1488 0343 6467 now",
            "+1 (988) 555-2485 4539148803436467", "call (988) 555-2485", 'token = "38a6ec953eec92e8f68d7c24ee4c3f71"', "é 日 a@b.co", "+", "0000000000000000",
