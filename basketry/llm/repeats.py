@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import mix, slices, utf8, word_hashes, word_spans
+from .text import document_key, mix, slices, utf8, word_hashes, word_spans
 
 ROUNDS = 3
 #: Text bytes whose windows one task compares.
@@ -208,12 +208,13 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     document with a smaller id or before it in the same one; windows are judged on the
     texts as given. ``kept`` holds the other words, joined by one space, as UTF-8. Texts
     of fewer words, NULL and empty ones keep all they have. Rows that share an id count as
-    one place: equal windows at the same start do not remove each other. A NULL id comes last.
+    one place: equal windows at the same start do not remove each other. A NULL id comes last; different
+    texts without an id are different places.
     """
     if not 8 <= size <= 32:
         raise ValueError("size must be 8 to 32 words")
-    last = F.lit((1 << 63) - 1)
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), utf8("text").alias("text"))
+    docs = docs.select(document_key().alias("key"), utf8("text").alias("text"), F.col("doc_id").cast("long"))
+    given, docs = docs, docs.select(F.col("key").alias("doc_id"), "text")
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
     parts = (docs.agg(F.sum(F.length("text"))).head()[0] or 0) // TASK_BYTES + 1
 
@@ -246,8 +247,8 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zipped = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([zipped.compress(t.as_py()) for t in batch.column(1)], pa.binary())],
-                                             names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([zipped.compress(t.as_py()) for t in batch.column(1)], pa.binary()), batch.column(2)],
+                                             names=["key", "text", "doc_id"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unzipped = zstandard.ZstdDecompressor()
@@ -272,8 +273,7 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     repeats = (docs.mapInArrow(file, "place int, doc_id long, start long, windows long, hashes binary")
                .repartition(parts, "place")
                .mapInArrow(compare, "doc_id long, start long, repeats long")
-               .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("repeats").alias("repeats")))
-    texts = docs.mapInArrow(squeeze, "doc_id long, text binary")  # less to shuffle
-    return (texts.join(repeats, "doc_id", "left").select("doc_id", "text", "starts", "repeats")
-            .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept binary")
-            .withColumn("doc_id", F.nullif("doc_id", last)))
+               .groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("start").alias("starts"), F.collect_list("repeats").alias("repeats")))
+    texts = given.mapInArrow(squeeze, "key long, text binary, doc_id long")  # less to shuffle
+    return (texts.join(repeats, "key", "left").select("doc_id", "text", "starts", "repeats")
+            .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept binary"))

@@ -250,6 +250,13 @@ def test_short_benchmark_items_are_found_as_whole_words(spark):
     assert sorted(tuple(r) for r in found) == [(1, 1, 0), (3, 2, 0)]
 
 
+def test_repeats_in_texts_without_an_id_stay_apart(spark):
+    passage = prose(1, 30)
+    rows = [(1, passage), (None, f"{prose(2, 300)} {passage}"), (None, prose(3, 40))]
+    left = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in left) == [(0, 40, 0), (0, 330, 30), (1, 30, 0)]
+
+
 # Made-up personal data and credentials.
 PRIVATE = ["mail a.b+c@x-y.example.com, or @@ q@z", "at 1.2.3.4 and 999.1.1.1 and 1.2.3.4.5.6.7.8", "pay 4539 1488 0343 6467 now",
            "+1 (988) 555-2485 4539148803436467", "call (988) 555-2485", 'token = "38a6ec953eec92e8f68d7c24ee4c3f71"', "é 日 a@b.co", "+", "0000000000000000",
