@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from basketry.sources.tables import read_table
 
-from . import (decontamination, kd_shards, language, mixing, personal_data, repeats, simhash,
-               suffix_tree, token_counts, vectors)
+from . import (decontamination, fill_in_middle, filter_audit, kd_shards, language, mixing, personal_data,
+               repeats, simhash, suffix_tree, token_counts, vectors)
 from .storage import stored
 
 
@@ -74,3 +74,16 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 20-word sequences that start earlier in the corpus."""
     left = repeats.without_repeats(read_table(spark, folder, "documents"), 20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters keep and remove per source, in every order in which they can run."""
+    return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def train_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text rebuilt from it."""
+    out = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    back = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
