@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.sources.tables import read_table
 
 from . import (decontamination, fill_in_middle, filter_audit, kd_shards, language, mixing, personal_data,
-               repeats, simhash, suffix_tree, token_counts, vectors)
+               repeats, simhash, suffix_tree, token_counts, toxicity, vectors)
 from .storage import stored
 
 
@@ -87,3 +87,10 @@ def train_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
     back = fill_in_middle.restored(F.col("form"), F.col("output"))
     return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                       F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a third of the labels are held out to measure how well."""
+    held_out = language.fold(3) == 1
+    scores = toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

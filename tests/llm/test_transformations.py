@@ -9,7 +9,7 @@ from itertools import permutations
 
 import pytest
 
-from basketry.llm import fill_in_middle, filter_audit
+from basketry.llm import fill_in_middle, filter_audit, toxicity
 from pyspark.sql import functions as F
 
 UNIT = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -134,3 +134,47 @@ def test_words_are_told_apart_by_their_bytes(monkeypatch, kinds):
     bounds = np.array([0, len(data)])
     _, starts, lengths = filter_audit.transduce(data, bounds)
     assert filter_audit.first_words(data, starts, lengths, np.zeros(len(starts), np.int64)).sum() == kinds
+
+
+def insulting_corpus(n: int) -> tuple[list[tuple], dict, set]:
+    """Made-up texts; a tenth of them hold made-up abusive words, among them in very long texts."""
+    rng = random.Random(17)
+    common, abuse = [f"w{i}" for i in range(900)], ["snarlbag", "grumphole", "twitnik", "blatherskull"]
+    docs, labels, bad = [], {}, set()
+    for i in range(n):
+        words = rng.choices(common, weights=[1 / (k + 1) for k in range(900)], k=rng.choice([30, 200, 900]))
+        if i % 10 == 3:
+            bad.add(i)
+            for _ in range(len(words) // 30 + 1):
+                words.insert(rng.randrange(len(words)), rng.choice(abuse))
+        docs.append((i, " ".join(words), 0.0))
+        labels[i] = int(i in bad)
+    return docs, labels, bad
+
+
+def test_toxicity_of_held_out_texts(spark):
+    docs, labels, bad = insulting_corpus(900)
+    docs += [(900, None, 0.0), (901, "", 0.0), (902, " SNARLBAG twitnik ", 0.0), (5, docs[5][1], 0.0)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, score double")
+    known = spark.createDataFrame([(i, t) for i, t in labels.items() if i % 3] + [(None, 1), (1, None)], "doc_id long, toxic int")
+    rows = toxicity.toxicity(frame, known).collect()
+    got = {r.doc_id: r.score for r in rows}
+    assert len(rows) == len(docs) and all(0 <= s <= 1 for s in got.values())
+    held = [i for i in labels if i % 3 == 0]
+    assert sum((got[i] >= 0.7) == (i in bad) for i in held) >= 0.99 * len(held)
+    assert got[902] >= 0.7 > got[900] == got[901]
+
+
+@pytest.mark.parametrize("toxic", [0, 1, None])
+def test_toxicity_without_both_kinds_of_texts(spark, toxic):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i in range(20)], "doc_id long, toxic int")
+    scores = {r.score for r in toxicity.toxicity(docs, labels).collect()}
+    assert len(scores) == 1 and (toxic == 1) == (scores.pop() > 0.5)
+    assert toxicity.toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_calibration_rises():
+    import numpy as np
+    x, y = toxicity.calibration(np.array([0.0, 1, 2, 3]), np.array([1.0, 0, 3, 9]), np.array([10.0, 10, 10, 10]))
+    assert (np.diff(y) >= 0).all() and x.tolist() == [0, 1, 2, 2, 3, 3]
