@@ -23,6 +23,8 @@ from .text import LOWER, mix, slices, utf8, word_hashes, word_spans
 SAMPLE, EXPRESSIONS = 500_000, 1 << 18
 #: Evidence, in nats, that makes an expression typical of a class; texts that must hold a pair of words.
 GAIN, TEXTS = 8.0, 5
+#: Expressions that a task gathers before it hands on their counts.
+HELD = 4_000_000
 #: What Kneser-Ney smoothing takes off every count.
 DISCOUNT = 0.75
 #: One labelled text in so many turns scores into probabilities; steps a score is rounded to for that, and their limits.
@@ -47,19 +49,28 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def expression_counts(texts: DataFrame) -> DataFrame:
     """``before, word, ordinary, toxic``: how many texts of each class hold the word after ``before``, or at all where that is 0."""
+    def merged(parts: list[tuple]) -> pa.RecordBatch:
+        before, word, *n = map(np.concatenate, zip(*parts, strict=True))
+        _, first, row = np.unique(_pair(before, word), return_index=True, return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x[first].view(np.int64)) for x in (before, word)] + [pa.array(np.bincount(row, x, len(first)).astype(np.int64)) for x in n],
+            names=["before", "word", "ordinary", "toxic"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for batch in batches:
             toxic = batch.column(1).to_numpy()
             for start, end, data, bounds in slices(batch.column(0)):
                 word, before, owner = _words(data, bounds)
                 word, before, owner = np.r_[word, word], np.r_[np.zeros_like(before), before], np.r_[owner, owner]
-                name = _pair(before, word)
-                once = np.unique(name ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
-                _, first, row = np.unique(name[once], return_index=True, return_inverse=True)
+                once = np.unique(_pair(before, word) ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
                 of = toxic[start:end][owner[once]]
-                n = [np.bincount(row, of == c, len(first)).astype(np.int64) for c in (0, 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(x[once][first].view(np.int64)) for x in (before, word)] + [pa.array(x) for x in n],
-                                                 names=["before", "word", "ordinary", "toxic"])
+                parts.append((before[once], word[once], of == 0, of == 1))
+                if sum(len(p[0]) for p in parts) > HELD:
+                    yield merged(parts)
+                    parts = []
+        if parts:
+            yield merged(parts)
 
     return (texts.select(utf8("text"), F.col("toxic").cast("int")).mapInArrow(count, "before long, word long, ordinary long, toxic long")
             .groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
