@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import (baskets, datasets, drift, exports, features, graph, history, insights,
-                                models, quality, reports, repurchase, similarity, sketches)
+from basketry.operators import (baskets, datasets, drift, exports, features, graph, history, insights, levels,
+                                models, names, quality, reports, repurchase, sequences, similarity, sketches)
 from basketry.plans import data_quality, feature_build, model_jobs
 from basketry.sources import catalog, landing, sinks
 from basketry.sources.tables import TableFolder
@@ -89,26 +89,37 @@ def user_unique_products(spark: SparkSession, folder: str) -> DataFrame:
     return history.user_unique_products(_history(t), history.test_users(t.orders))
 
 
-def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The 16-column matrix without publishing the feature tables.
-
-    The (user, product) aggregate feeds the pair features, the user roll-up
-    and the product roll-up; it is checkpointed once so the history join
-    runs once, and the product table is broadcast after a row count.
-    """
-    t = TableFolder(spark, folder)
-    pairs = features.pair_stats(_history(t)).checkpoint(eager=True)
+def _matrix(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The (user, product) aggregate feeds the pair features, the user roll-up and the product
+    roll-up; it is checkpointed once so the history join runs once, and the product table is
+    broadcast after a row count."""
+    pairs = features.pair_stats(history.purchase_history(orders, lines)).checkpoint(eager=True)
     return features.feature_matrix(
-        pairs, features.user_cadence(t.orders), features.user_basket_from_pairs(pairs),
+        pairs, features.user_cadence(orders), features.user_basket_from_pairs(pairs),
         features.product_features_from_pairs(pairs))
 
 
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16-column matrix without publishing the feature tables."""
+    t = TableFolder(spark, folder)
+    return _matrix(t.orders, t.order_products)
+
+
 def advanced_features(spark: SparkSession, folder: str) -> DataFrame:
     """Matrix rows tagged with the target order, labelled, with the seven derived ratios."""
     t = TableFolder(spark, folder)
     return datasets.advanced_features(feature_matrix(spark, folder), t.orders, t.order_products)
 
 
+def backdated_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled table as it stood before each user's last prior order, stored and read back."""
+    t, path = TableFolder(spark, folder), f"{new_work_dir(spark, 'backdated')}/training_set"
+    orders = datasets.backdated_orders(t.orders).checkpoint(eager=True)
+    labelled = datasets.advanced_features(_matrix(orders, t.order_products), orders, t.order_products)
+    sinks.write_parquet(labelled.where("eval_set = 'train'"), path)
+    return spark.read.parquet(path)
+
+
 DATABASE = "grocery"
 
 
@@ -503,3 +514,37 @@ def random_train_validation_split(spark: SparkSession, folder: str) -> DataFrame
     rows = datasets.model_datasets(advanced_features(spark, folder))
     train = rows.where("eval_set = 'train'").drop("dataset").checkpoint(eager=True)
     return models.random_split(train).select(*rows.columns)
+
+
+def order_versions_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """For each order's lines in a delivery file, the order header in force when the file landed."""
+    t = TableFolder(spark, folder)
+    return exports.order_versions_in_force(t.order_products, t.landing_files, t.table("order_exports"), t.table("order_export_rows"))
+
+
+def reordered_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose reordered flag contradicts what the user bought before."""
+    t = TableFolder(spark, folder)
+    return quality.reordered_flag_audit(t.orders, t.order_products)
+
+
+def repurchase_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how long purchases stay without the next one, users who have not returned included."""
+    t = TableFolder(spark, folder)
+    return repurchase.repurchase_survival_curve(t.orders, _history(t))
+
+
+def sales_by_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, orders and buyers by department and aisle, weekday and hour, with all subtotals."""
+    t = TableFolder(spark, folder)
+    return levels.sales_by_all_levels(_history(t), t.products)
+
+
+def product_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of two or three products that at least one in twenty users buys in later and later orders."""
+    return sequences.product_purchase_sequences(_history(TableFolder(spark, folder)))
+
+
+def similar_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products whose names are at most two edits apart: likely double entries."""
+    return names.similar_product_names(TableFolder(spark, folder).products)

@@ -9,7 +9,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.derived import DERIVED, SPLIT_SEED, SPLIT_TRAIN_SHARE, in_train_share
@@ -43,6 +43,21 @@ def advanced_features(matrix: DataFrame, orders: DataFrame, lines: DataFrame) ->
                         for c in ADVANCED_COLUMNS])
 
 
+def backdated_orders(orders: DataFrame) -> DataFrame:
+    """``orders`` as they stood when each user's last prior order was still to come.
+
+    That order becomes the user's ``train`` order; what follows it and any other ``train``
+    order go, and so do users without a prior order. Feature tables built from the result know
+    nothing that the order could not have known, and its lines are the labels.
+    """
+    place, prior = F.struct("order_number", "order_id"), F.col("eval_set") == "prior"
+    cut = F.max(F.when(prior, place)).over(Window.partitionBy("user_id"))
+    return (orders.withColumn("_place", place).withColumn("_cut", cut)
+            .where((F.col("_place") <= F.col("_cut")) & ~F.col("eval_set").eqNullSafe(F.lit("train")))
+            .withColumn("eval_set", F.when(F.col("_place") == F.col("_cut"), F.lit("train")).otherwise(F.col("eval_set")))
+            .drop("_place", "_cut"))
+
+
 def train_validation_split(df: DataFrame, weights=(SPLIT_TRAIN_SHARE, 1 - SPLIT_TRAIN_SHARE),
                            seed: int = SPLIT_SEED, method: str = "hash"
                            ) -> tuple[DataFrame, DataFrame]:
@@ -109,6 +124,15 @@ FROM m JOIN t ON m.user_id = t.user_id
 LEFT JOIN lab ON m.user_id = lab.user_id AND m.product_id = lab.product_id
 """
 
+BACKDATED_TRAINING_SET_SQL = f"""
+WITH cuts AS (SELECT user_id, max(row(order_number, order_id)) AS cut FROM main.user_orders WHERE eval_set = 'prior' GROUP BY user_id),
+user_orders AS (
+  SELECT o.* REPLACE (CASE WHEN row(o.order_number, o.order_id) = c.cut THEN 'train' ELSE o.eval_set END AS eval_set)
+  FROM main.user_orders o JOIN cuts c ON o.user_id = c.user_id
+  WHERE row(o.order_number, o.order_id) <= c.cut AND o.eval_set IS DISTINCT FROM 'train')
+SELECT * FROM ({ADVANCED_FEATURES_SQL}) WHERE eval_set = 'train'
+"""
+
 _FEATURES_SQL = ", ".join(MODEL_FEATURES)
 
 MODEL_DATASETS_SQL = f"""

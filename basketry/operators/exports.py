@@ -1,4 +1,4 @@
-"""What changes from one full export of a table to the next."""
+"""What changes from one full export of a table to the next, and which export held at a time."""
 
 from __future__ import annotations
 
@@ -29,6 +29,36 @@ def order_export_changes(exports: DataFrame, rows: DataFrame) -> DataFrame:
                     F.when(~F.col("old"), "added").when(~F.col("new"), "withdrawn").otherwise("changed").alias("change")))
 
 
+def in_force(files: DataFrame, exports: DataFrame) -> DataFrame:
+    """``files`` (with ``landed_at``) and the ``export_id`` that was in force when each landed.
+
+    Of the exports that had arrived by then it is the one written last, ties going to the
+    larger id. Files and exports are put in order within each hour; only the newest export of each
+    hour passes through one task.
+    """
+    arrived = exports.select(F.col("arrived_at").alias("landed_at"), F.struct("written_at", "export_id").alias("version"))
+    both = files.unionByName(arrived, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "landed_at"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = both.groupBy("hour").agg(F.max("version").alias("version")).select("hour", F.max("version").over(earlier).alias("before"))
+    so_far = Window.partitionBy("hour").orderBy("landed_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (both.withColumn("within", F.max("version").over(so_far)).where(F.col("version").isNull())
+            .join(before, "hour").select(*files.columns, F.greatest("within", "before")["export_id"].alias("export_id")))
+
+
+def order_versions_in_force(lines: DataFrame, notices: DataFrame, exports: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per order and delivery file, its lines and the order header in force when the file landed.
+
+    A file lands at its first notice. An order that the export in force does not hold, or holds
+    in several different rows, gives one row without a header or one for each. Files without a notice
+    have no ``landed_at``, and those that landed before all exports no ``export_id``.
+    """
+    landed = notices.groupBy("file_id").agg(F.min("event_time").alias("landed_at"))
+    parts = lines.groupBy("order_id", "file_id").agg(F.count(F.lit(1)).alias("lines"))
+    return (parts.join(in_force(landed, exports), "file_id", "left").join(rows.distinct(), ["export_id", "order_id"], "left")
+            .select("order_id", "file_id", "landed_at", "lines", "export_id",
+                    *[c for c in rows.columns if c not in ("export_id", "order_id")]))
+
+
 ORDER_EXPORT_CHANGES_SQL = """
 WITH e AS (SELECT export_id, lag(export_id) OVER (ORDER BY written_at, export_id) AS before FROM order_exports),
 s AS (SELECT export_id, order_id, list_sort(list(DISTINCT CAST(r AS VARCHAR))) AS held
@@ -42,3 +72,14 @@ SELECT coalesce(a.export_id, b.export_id) AS export_id, coalesce(a.order_id, b.o
 FROM a FULL JOIN b ON a.export_id = b.export_id AND a.order_id = b.order_id
 WHERE a.held IS DISTINCT FROM b.held
 """
+
+ORDER_VERSIONS_IN_FORCE_SQL = """
+WITH f AS (SELECT file_id, min(event_time) AS landed_at FROM landing_files GROUP BY file_id),
+l AS (SELECT order_id, p.file_id, any_value(landed_at) AS landed_at, count(*) AS lines
+      FROM order_products p LEFT JOIN f ON p.file_id = f.file_id GROUP BY order_id, p.file_id),
+v AS (SELECT l.*, (SELECT e.export_id FROM order_exports e WHERE e.arrived_at <= l.landed_at
+                   ORDER BY e.written_at DESC, e.export_id DESC LIMIT 1) AS export_id FROM l)
+SELECT v.order_id, file_id, landed_at, lines, v.export_id, user_id, eval_set, order_number, order_dow,
+       order_hour_of_day, days_since_prior
+FROM v LEFT JOIN (SELECT DISTINCT * FROM order_export_rows) r ON r.export_id = v.export_id AND r.order_id = v.order_id
+"""

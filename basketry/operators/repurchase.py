@@ -10,6 +10,47 @@ from basketry.operators.history import HISTORY_SQL, train_lines, train_orders
 from basketry.operators.insights import USER_TOP_PRODUCTS_SQL
 
 
+def order_days(orders: DataFrame) -> DataFrame:
+    """``order_id, day, last_day, last_prior_day``: days since the user's first order, at the
+    order, at the user's last one and at the last one whose ``eval_set`` is exactly ``prior``.
+
+    Gaps count in whole days, missing ones as none.
+    """
+    user = Window.partitionBy("user_id")
+    so_far = user.orderBy("order_number", "order_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.coalesce(whole_days("days_since_prior"), F.lit(0))
+    days = orders.select("order_id", "user_id", "order_number", "eval_set", F.sum(gap).over(so_far).alias("day"), F.sum(gap).over(user).alias("last_day"))
+    prior = F.max(F.when(F.col("eval_set") == "prior", F.struct("order_number", "order_id", "day"))).over(user)
+    return days.select("order_id", "day", "last_day", prior["day"].alias("last_prior_day"))
+
+
+def purchases(history: DataFrame) -> DataFrame:
+    """``order_id, user_id, order_number, product_id``: repeated lines of an order are one purchase."""
+    return (history.where(F.col("product_id").isNotNull())
+            .select("order_id", "user_id", "order_number", "product_id").distinct())
+
+
+def repurchase_survival_curve(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Per product and number of days, the share of purchases still without the next one (Kaplan-Meier).
+
+    A wait runs from a purchase to the same user's next purchase of the product. Without one
+    it is cut off at the user's last prior order, as nothing later is known, and counts
+    only among the waits ``at_risk`` up to then. A row stands for a length at which waits ended.
+    """
+    in_turn = Window.partitionBy("user_id", "product_id").orderBy("order_number", "order_id")
+    waits = (purchases(history).join(order_days(orders), "order_id")
+             .withColumn("next_day", F.lead("day").over(in_turn))
+             .select("product_id", (F.coalesce("next_day", "last_prior_day") - F.col("day")).alias("days"),
+                     F.col("next_day").isNotNull().alias("ended")))
+    lengths = waits.groupBy("product_id", "days").agg(F.count(F.lit(1)).alias("waits"), F.count_if("ended").alias("bought_again"))
+    by_length = Window.partitionBy("product_id").orderBy("days")
+    at_least = by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    up_to = by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (lengths.withColumn("at_risk", F.sum("waits").over(at_least)).where(F.col("bought_again") > 0)
+            .select("product_id", "days", "at_risk", "bought_again",
+                    F.product(1 - F.col("bought_again") / F.col("at_risk")).over(up_to).alias("still_waiting")))
+
+
 def products_due_for_reorder(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Products that a user last bought at least their usual interval ago.
 
@@ -17,15 +58,9 @@ def products_due_for_reorder(orders: DataFrame, history: DataFrame) -> DataFrame
     it needs two orders that hold it. Time runs up to the user's last order of any kind;
     gaps count in whole days, missing ones as none. Repeated lines are one purchase.
     """
-    user = Window.partitionBy("user_id")
-    so_far = user.orderBy("order_number", "order_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = F.coalesce(whole_days("days_since_prior"), F.lit(0))
-    days = orders.select("order_id", F.sum(gap).over(so_far).alias("day"), F.sum(gap).over(user).alias("last_day"))
-    purchases = (history.where(F.col("product_id").isNotNull())
-                 .select("order_id", "user_id", "order_number", "product_id").distinct()
-                 .join(days, "order_id"))
+    bought = purchases(history).join(order_days(orders), "order_id")
     order = F.struct("order_number", "order_id", "day")
-    pairs = purchases.groupBy("user_id", "product_id").agg(
+    pairs = bought.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("purchases"), F.min(order)["day"].alias("first"), F.max(order)["day"].alias("last"),
         F.max("last_day").alias("last_day"))
     return (pairs.where(F.col("purchases") >= 2)
@@ -98,3 +133,24 @@ SELECT k, users, recommended, bought_again, hits, CAST(hits AS DOUBLE) / nullif(
        CAST(hits AS DOUBLE) / nullif(bought_again, 0) AS recall
 FROM c
 """
+
+REPURCHASE_SURVIVAL_CURVE_SQL = f"""
+WITH history AS ({HISTORY_SQL}), g AS (
+  SELECT *, CASE WHEN days_since_prior IS NULL OR isnan(days_since_prior) THEN 0
+                 ELSE CAST(trunc(days_since_prior) AS BIGINT) END AS gap FROM user_orders),
+d AS (
+  SELECT order_id, user_id, eval_set, row_number() OVER w AS place, sum(gap) OVER w AS day FROM g
+  WINDOW w AS (PARTITION BY user_id ORDER BY order_number, order_id ROWS UNBOUNDED PRECEDING)),
+ends AS (SELECT user_id, arg_max(day, place) AS last_day FROM d WHERE eval_set = 'prior' GROUP BY user_id),
+p AS (SELECT DISTINCT h.user_id, h.product_id, d.place, d.day FROM history h JOIN d ON h.order_id = d.order_id
+      WHERE h.product_id IS NOT NULL),
+n AS (SELECT p.*, lead(day) OVER (PARTITION BY user_id, product_id ORDER BY place) AS next_day FROM p),
+w AS (SELECT product_id, coalesce(next_day, last_day) - day AS days, next_day IS NOT NULL AS ended
+      FROM n JOIN ends ON n.user_id = ends.user_id),
+e AS (SELECT DISTINCT product_id, days FROM w WHERE ended),
+c AS (SELECT e.product_id, e.days, count(*) AS at_risk, count(*) FILTER (ended AND w.days = e.days) AS bought_again
+      FROM e JOIN w ON e.product_id = w.product_id AND w.days >= e.days GROUP BY e.product_id, e.days)
+SELECT product_id, CAST(days AS BIGINT) AS days, at_risk, bought_again,
+       product(1 - CAST(bought_again AS DOUBLE) / at_risk) OVER (PARTITION BY product_id ORDER BY days) AS still_waiting
+FROM c
+"""
