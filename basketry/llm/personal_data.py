@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -97,25 +99,30 @@ def votes(kind: str, text: str, start: int, end: int) -> str:
 
 def proposed_spans(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str]]:
     """``kind, start, end, pattern`` of loose matches that no fixed span overlaps; a pattern is kind, votes and shape."""
-    found, taken = [], sorted(fixed, key=lambda s: s[1])
+    found, taken = [], [s[1:] for s in fixed]
     if not (_DIGIT.search(text) or _AT.search(text)):
         return found
     for kind, pattern in LOOSE.items():
+        # Matches of one pattern never overlap, so only spans of the kinds before can be in the way.
+        taken.sort()
+        starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
         for m in pattern.finditer(text):
             start, end = m.span()
-            if kind == "secret" and not _DIGIT.search(m.group()) or any(a < end and start < b for _, a, b in taken):
+            before = bisect_left(starts, end)  # spans that start before this one ends
+            if kind == "secret" and not _DIGIT.search(m.group()) or before and ends[before - 1] > start:
                 continue
             shape = f"{min(9, (end - start) // 8)}{9 * sum(map(str.isdigit, m.group())) // (end - start)}"
             found.append((KINDS.index(kind), start, end, f"{kind}{votes(kind, text, start, end)}{shape}"))
-            taken = sorted([*taken, (0, start, end)], key=lambda s: s[1])
+            taken.append((start, end))
     return found
 
 
-def reliabilities(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray:
+def reliabilities(votes: np.ndarray, n: np.ndarray, certain: bool = False, rounds: int = 100) -> np.ndarray:
     """Probability that each vote pattern is personal data, by expectation-maximisation.
 
     ``votes`` holds -1, 0 or 1 per pattern and labeler, ``n`` how often each pattern
-    occurs. A labeler's votes are smoothed towards being right four times in five.
+    occurs. A labeler's votes are smoothed towards being right four times in five. With ``certain`` the
+    first labeler's reliability is known, not estimated: it is wrong once in a thousand times.
     """
     p = 1 / (1 + np.exp(-votes.sum(1).astype(float)))
     for _ in range(rounds):
@@ -124,6 +131,9 @@ def reliabilities(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.nda
         for k in range(votes.shape[1]):
             for v, right in ((1, 0.8), (-1, 0.2)):
                 own, said = votes[:, k] == v, votes[:, k] != 0
+                if certain and k == 0:
+                    odds[own] += v * np.log(999)
+                    continue
                 yes = ((p * n)[own].sum() + 10 * right) / ((p * n)[said].sum() + 10)
                 no = (((1 - p) * n)[own].sum() + 10 * (1 - right)) / (((1 - p) * n)[said].sum() + 10)
                 odds[own] += np.log(yes / no)
@@ -140,10 +150,10 @@ def accepted_patterns(counts: list[tuple[str, int]]) -> list[str]:
             continue
         n = np.array([n for _, n in own], float)
         said = np.array([["-0+".index(c) - 1 for c in p[:4]] for p, _ in own])
-        p = reliabilities(said, n)
+        p = reliabilities(said, n, certain=kind == "card")  # by its check digit, as in the fixed pattern
         shape = np.array([[int(c) / 9 for c in q[4:]] for q, _ in own])
         x, w = np.column_stack([np.ones(len(own)), said, shape]), np.zeros(7)
-        weight = n / n.sum()
+        weight = np.sqrt(n) / np.sqrt(n).sum()  # so that rare patterns are not given up for frequent ones
         for _ in range(2000):  # logistic regression on the estimated probabilities
             w += 2 * (x.T @ (weight * (p - 1 / (1 + np.exp(-x @ w)))) - 1e-4 * w)
         good += [kind + q for (q, _), z in zip(own, x @ w, strict=True) if z > 0]

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -282,6 +283,44 @@ def test_personal_data_matches_its_patterns(spark):
     assert "secret:9:41" in got[5][5] and got[14][5] == ""
 
 
+@pytest.mark.parametrize("times", [1, 30, 1000])
+def test_numbers_are_cards_by_their_check_digit(times):
+    # How often each pattern of votes and shape occurs, for valid numbers and for others.
+    good = personal_data.accepted_patterns([("card+00+29", 3 * times), ("card-0--29", times), ("card-00+29", 117 * times), ("card-00-29", 40 * times)])
+    assert good == ["card+00+29"]
+    assert personal_data.accepted_patterns([("card-00+29", times), ("card-00-29", 4)]) == []
+
+
+def test_many_matches_in_one_text_take_linear_time():
+    text = " ".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000))
+    start = time.process_time()
+    assert len(personal_data.proposed_spans(text, personal_data.fixed_spans(text))) > 99_000
+    assert time.process_time() - start < 60
+
+
+def test_planted_personal_data_is_found(spark):
+    """At least nine of ten made-up addresses, numbers and credentials lie in a span."""
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+
+    def card() -> str:
+        number = digits(15)
+        return next(number + d for d in "0123456789" if personal_data.luhn(number + d))
+
+    kinds = [lambda: f"{prose(rng.random(), 1)}.{digits(2)}@example.org", lambda: f"{prose(rng.random(), 1)} [at] example [dot] org",
+             lambda: ".".join(str(rng.randrange(256)) for _ in range(4)), card, lambda: f"+1 (555) 555-{digits(4)}",
+             lambda: f'token = "{hashlib.sha1(digits(9).encode()).hexdigest()}"']
+    rows, places = [], {}
+    for i in range(600):
+        item = kinds[i % len(kinds)]()
+        before = prose(i, 20) + " "
+        rows.append((i, f"{before}{item} {prose(-i, 20)}"))
+        places[i] = (len(before), len(before) + len(item))
+    got = by_id(personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    hit = [any(int(a) < places[i][1] and places[i][0] < int(b) for _, a, b in (s.split(":") for s in got[i][5].split(",") if s)) for i in places]
+    assert all(sum(hit[k::len(kinds)]) >= 90 for k in range(len(kinds)))
+
+
 def test_scores_match_counts_and_beat_them(spark):
     rows = [(i, " ".join(["the cat sat", "a dog ran", "zeta%d" % (i % 50)][(i * k) % 3] for k in range(1, 30)).upper()) for i in range(300)]
     rows += [(400, None), (401, ""), (402, "unseen words only"), (3, rows[3][1])]
