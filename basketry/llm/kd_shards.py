@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from .storage import stored
 from .text import utf8
 
-BINS = 1 << 15
+#: Bins of all nodes together in one look, and of one node at least.
+BINS, LEAST_BINS = 1 << 15, 8
+#: Equal texts stay together if they weigh no more than this share of a shard.
+TOGETHER = 1 / 50
 #: Rows that one task numbers within a shard.
 NUMBERED = 50_000
 
@@ -33,9 +36,32 @@ def _axes() -> list[Column]:
 
 
 def metadata() -> list[Column]:
-    """``size`` (UTF-8 bytes plus one), the ``axes`` and ``tie``, which orders documents that are equal in an axis."""
+    """``size`` (UTF-8 bytes plus one), the ``axes`` and ``text_hash``, which equal texts share."""
     return [(F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"),
-            F.array(*_axes()).alias("axes"), F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("tie")]
+            F.array(*_axes()).alias("axes"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")]
+
+
+def _tie() -> Column:
+    """Puts documents in an order of its own; those without an id are told apart by their text."""
+    return F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("id").cast("long"), "text_hash")), 1)
+
+
+def number_of_shards(docs: DataFrame, target_bytes: int) -> int:
+    return max(1, round((docs.agg(F.sum("size")).head()[0] or 0) / target_bytes))
+
+
+def grouped_by_text(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` (with ``metadata``) and ``tie``, which orders documents that are equal in an axis.
+
+    Equal texts get the axes of their smallest id and one tie, so no cut parts them. Only
+    groups above ``TOGETHER`` of a shard, of which there are few, are spread by their ids.
+    """
+    most = (docs.agg(F.sum("size")).head()[0] or 0) * TOGETHER / shards
+    groups = (docs.groupBy("text_hash").agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_n"), F.min(F.struct("id", "axes")).alias("_first"))
+              .where((F.col("_n") > 1) & (F.col("_bytes") <= most)).select("text_hash", F.col("_first.axes").alias("_axes")))
+    return (docs.join(groups, "text_hash", "left")
+            .withColumn("tie", F.when(F.col("_axes").isNull(), _tie()).otherwise(F.shiftrightunsigned("text_hash", 1)))
+            .withColumn("axes", F.coalesce("_axes", "axes")).drop("_axes"))
 
 
 def _small(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -48,7 +74,7 @@ def _cut(rows: DataFrame, wanted: dict[int, float], value: Column) -> dict[int,
     span = rows.groupBy("node").agg(F.min(value), F.max(value)).collect()
     look = {n: (low, high, 0.0) for n, low, high in span if n in wanted}
     while look:
-        width = {n: (high - low) // (BINS // len(look) + 1) + 1 for n, (low, high, _) in look.items()}
+        width = {n: (high - low) // max(LEAST_BINS, BINS // len(look)) + 1 for n, (low, high, _) in look.items()}
         at = _small(spark, [(n, look[n][0], look[n][1], w) for n, w in width.items()],
                     "node long, low long, high long, width long")
         bins: dict[int, list] = {}
@@ -70,15 +96,13 @@ def _cut(rows: DataFrame, wanted: dict[int, float], value: Column) -> dict[int,
     return found
 
 
-def kd_cuts(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None) -> list[list[tuple]]:
-    """The cuts of the tree, level by level, for ``shards`` leaves or leaves of about ``target_bytes``.
+def kd_cuts(docs: DataFrame, shards: int) -> list[list[tuple]]:
+    """The cuts of the tree, level by level, for ``shards`` leaves.
 
-    ``docs`` holds the columns of ``metadata``. A cut is ``node, axis, value, tie, first
+    ``docs`` holds ``size``, ``axes`` and ``tie``. A cut is ``node, axis, value, tie, first
     shard on the right``; a node is named by its first shard. The number of shards
     bounds what the driver holds.
     """
-    total = docs.agg(F.sum("size")).head()[0] or 0
-    shards = shards or max(1, round(total / target_bytes))
     owed, cuts = {0: shards}, []
     whole = None
     while open_nodes := {n: k for n, k in owed.items() if k > 1}:
@@ -136,23 +160,26 @@ def numbered(rows: DataFrame, shards: int) -> DataFrame:
 def kd_sharded(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None) -> DataFrame:
     """Every document with all its columns, plus the ``shard`` it belongs to.
 
-    NULL or empty texts weigh one byte. Rows that agree in id and metadata go to
-    the same shard. An empty table gives an empty result. A ``shard`` that the documents
-    already have is replaced.
+    NULL or empty texts weigh one byte. Rows that agree in id and metadata go to the same shard. Texts are
+    not moved for this, so equal texts with different ids may part; remove copies first, or take
+    the shards from ``shard_assignment``. An empty table gives an empty result. A ``shard`` that the
+    documents already have is replaced.
     """
     docs = docs.drop("shard")
-    rows = docs.select(F.struct("*").alias("doc"), *metadata())
-    cuts = kd_cuts(stored(rows.drop("doc"), "kd-metadata"), shards, target_bytes)
-    return placed(rows, cuts).select("doc.*", F.col("node").cast("int").alias("shard"))
+    rows = docs.select(F.struct("*").alias("doc"), *metadata()).withColumn("tie", _tie())
+    meta = stored(rows.select("size", "axes", "tie"), "kd-metadata")
+    return placed(rows, kd_cuts(meta, shards or number_of_shards(meta, target_bytes))).select("doc.*", F.col("node").cast("int").alias("shard"))
 
 
 def shard_assignment(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``doc_id, size, text_crc32, law, shard, slot, grown_shard`` of every document.
 
-    The tree balances bytes, so ``law`` is ``bytes`` and ``grown_shard`` is NULL.
+    The tree balances bytes, so ``law`` is ``bytes`` and ``grown_shard`` is NULL. Equal texts share a
+    shard, unless all of them weigh more than a fiftieth of one.
     """
     meta = stored(docs.select("doc_id", F.crc32(utf8("text")).alias("text_crc32"), *metadata()), "kd-metadata")
-    rows = placed(meta, kd_cuts(meta, shards)).withColumn("shard", F.col("node").cast("int"))
+    places = stored(grouped_by_text(meta, shards), "kd-places")
+    rows = placed(places, kd_cuts(places, shards)).withColumn("shard", F.col("node").cast("int"))
     rows = numbered(stored(rows.select("doc_id", "size", "text_crc32", "shard"), "kd-shards"), shards)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text import kept_rows, summed, utf8
+from .text import summed, utf8
 
 PROFILE = 300
 UNKNOWN = "und"
@@ -127,14 +127,23 @@ def fold(folds: int):
 
 
 def with_known_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
-    """The documents written in some language, columns unchanged; texts without one are rejected.
+    """The documents written in some language; texts without one are rejected.
 
-    Without profiles no language can be told, so only texts without a letter go.
+    Where ``lang`` is NULL it becomes the language of the text, so that later steps can rely on it; other columns
+    are unchanged. Without profiles no language can be told, so only texts without a letter go.
     """
-    def judge():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Profiles(profiles)
-        if not known.names:
-            return lambda text: len(ngrams(text)) > 0
-        return lambda text: known.nearest(text)[0] != UNKNOWN
-
-    return kept_rows(docs, judge)
+        for batch in batches:
+            texts = [text.as_py() or b"" for text in batch.column(at).cast(pa.binary())]
+            if known.names:
+                found = [known.nearest(text)[0] for text in texts]
+                lang = pa.array([own or new for own, new in zip(batch.column(of).to_pylist(), found, strict=True)], batch.schema.field(of).type)
+                batch = batch.set_column(of, batch.schema.field(of), lang)
+                keep = [name != UNKNOWN for name in found]
+            else:
+                keep = [len(ngrams(text)) > 0 for text in texts]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    at, of = docs.columns.index("text"), docs.columns.index("lang")
+    return docs.mapInArrow(run, docs.schema)

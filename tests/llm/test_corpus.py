@@ -174,6 +174,8 @@ def test_languages_of_held_out_texts(spark):
     assert sum(got[i][0] == k for i, _, k in rows) >= 298
     assert got[900] == got[901] == ("und", 0.0) and all(0 <= s <= 1 for _, s in got.values())
     assert by_id(language.languages(docs, {}))[0] == ("und", 0.0)
+    kept = language.with_known_language(docs.withColumn("lang", F.lit(None).cast("string")), profiles)
+    assert {r.doc_id: r.lang for r in kept.collect()} == {r.doc_id: r.lang_pred for r in language.languages(docs, profiles).where("lang_pred <> 'und'").collect()}
     kept = language.with_known_language(docs, profiles)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(got) - {900, 901}
 
@@ -221,8 +223,14 @@ def test_shards_have_equal_bytes(spark, shards):
     text = {i: t for i, t, *_ in rows} | {6000: ""}
     assert all((g.size, g.text_crc32, g.law, g.grown_shard) == (len(text[g.doc_id].encode()) + 1, zlib.crc32(text[g.doc_id].encode()), "bytes", None)
                for g in got)
-    whole = kd_shards.kd_sharded(docs, shards)
-    assert {r.doc_id: r.shard for r in whole.collect()} == {g.doc_id: g.shard for g in got}
+    weight = Counter()
+    for d in kd_shards.kd_sharded(docs, shards).collect():
+        weight[d.shard] += len((d.text or "").encode()) + 1
+    assert set(weight) == set(range(shards)) and max(weight.values()) - min(weight.values()) <= 5 * 513
+    # Without equal texts, which only the assignment keeps together, both agree.
+    docs = docs.withColumn("text", F.concat(F.coalesce("text", F.lit("")), F.col("doc_id")))
+    assert {r.doc_id: r.shard for r in kd_shards.kd_sharded(docs, shards).collect()} == {
+        g.doc_id: g.shard for g in kd_shards.shard_assignment(docs, shards).collect()}
 
 
 def test_near_duplicates_without_an_id(spark):
@@ -231,6 +239,27 @@ def test_near_duplicates_without_an_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(7, prose(1, 60)), (0, prose(2, 60)), (0, prose(3, 60))])
 
 
+def test_more_open_nodes_than_bins_end_with_equal_shards(spark, monkeypatch):
+    monkeypatch.setattr(kd_shards, "BINS", 1)
+    docs = spark.createDataFrame([(i, "x" * 99, f"s{i % 3}", None) for i in range(640)], "doc_id long, text string, source string, lang string")
+    assert {r["count"] for r in kd_shards.kd_sharded(docs, 32).groupBy("shard").count().collect()} == {20}
+
+
+def test_equal_texts_share_a_shard(spark):
+    """Small groups of copies stay together; a group heavier than a fiftieth of a shard is spread, which keeps shards equal."""
+    texts = [prose(i % 2500 if i < 5000 else i, 10) for i in range(12_000)] + ["y" * 60] * 2000
+    rows = [(i if i % 997 else None, t, f"s{i % 7}", ["en", None][i % 2]) for i, t in enumerate(texts)]
+    got = kd_shards.shard_assignment(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), 4).collect()
+    places: dict = {}
+    for r in got:
+        places.setdefault(r.text_crc32, set()).add(r.shard)
+    assert len(places.pop(zlib.crc32(b"y" * 60))) > 1 and all(len(p) == 1 for p in places.values())
+    size = Counter()
+    for r in got:
+        size[r.shard] += r.size
+    assert max(size.values()) < 1.05 * min(size.values())
+
+
 def test_pipeline_cuts_more_shards_from_more_text(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", 5000)
     docs = spark.createDataFrame([(i, "x" * 99, "a", "en") for i in range(1000)], "doc_id long, text string, source string, lang string")
