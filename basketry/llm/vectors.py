@@ -98,9 +98,9 @@ def _gap(a: str, b: str) -> Column:
 
 
 def close_intervals(boxes: DataFrame, epsilon: float) -> DataFrame:
-    """``one, two``: names of intervals that may hold vectors ``epsilon`` apart, each pair once.
+    """``block, one, two``: names of intervals that may hold vectors ``epsilon`` apart, each pair once.
 
-    ``boxes`` holds ``name, label, size, low, high``. Runs of intervals are paired first; only
+    A block has the pairs of one run of ``FAN`` intervals with another. ``boxes`` holds ``name, label, size, low, high``. Runs of intervals are paired first; only
     the parts of close runs are looked at further.
     """
     place = F.row_number().over(Window.partitionBy("label", "size").orderBy("low", "name")) - 1
@@ -128,7 +128,8 @@ def close_intervals(boxes: DataFrame, epsilon: float) -> DataFrame:
     name = boxes.select("label", "size", "place", "name")
     return (pairs.join(name.withColumnsRenamed({"place": "one", "name": "first"}), ["label", "size", "one"])
             .join(name.withColumnsRenamed({"place": "two", "name": "second"}), ["label", "size", "two"])
-            .select(F.col("first").alias("one"), F.col("second").alias("two")))
+            .select(F.xxhash64("label", "size", F.expr(f"one DIV {FAN}L"), F.expr(f"two DIV {FAN}L")).alias("block"),
+                    F.col("first").alias("one"), F.col("second").alias("two")))
 
 
 def _linked(near: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -141,30 +142,35 @@ def _linked(near: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         one, two = low, back
 
 
-def vector_links(pairs: DataFrame, least: float) -> DataFrame:
-    """``id, low, n``: links of each vector within one pair of intervals, and the smallest id they lead to."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = [np.empty(0, np.int64)] * 3
-            for r in batch.to_pylist():
-                one, two = (np.frombuffer(r[k]).reshape(-1, r["size"]) for k in ("v", "w"))
-                ids, others = np.array(r["ids"]), np.array(r["others"])
+def vector_links(close: DataFrame, intervals: DataFrame, least: float) -> DataFrame:
+    """``id, low, n``: links of each vector found in one block of interval pairs, and the smallest id they lead to.
+
+    An interval travels once to each block that needs it, however many partners it has there.
+    """
+    def compare(block: pa.Table) -> pa.Table:
+        held = {r["name"]: (np.frombuffer(r["v"]).reshape(-1, r["size"]), np.array(r["ids"]), np.array(r["copies"]), r["partners"])
+                for r in block.to_pylist()}
+        out = [[np.empty(0, np.int64)] for _ in range(3)]
+        for name, (one, own, copies, partners) in held.items():
+            for partner in partners:
+                two, others, times, _ = held[partner]
                 near = one @ two.T >= least
-                alone = r["ids"][0] == r["others"][0]
-                if alone:
+                if name == partner:
                     np.fill_diagonal(near, False)
                 rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
                 if not len(rows):
                     continue
                 near = near[np.ix_(rows, columns)]
-                ids, others = ids[rows], others[columns]
-                n = near @ np.array(r["times"])[columns]
-                m = np.zeros(len(columns), np.int64) if alone else np.array(r["copies"])[rows] @ near
-                found = [np.r_[ids, others], _linked(near, ids, others), np.r_[n, m]]
-                out = [np.r_[a, b] for a, b in zip(out, found, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=["id", "low", "n"])
+                n = near @ times[columns]
+                m = np.zeros(len(columns), np.int64) if name == partner else copies[rows] @ near
+                for x, found in zip(out, (np.r_[own[rows], others[columns]], _linked(near, own[rows], others[columns]), np.r_[n, m]), strict=True):
+                    x.append(found)
+        return pa.table([pa.array(np.concatenate(x)) for x in out], names=["id", "low", "n"])
 
-    return pairs.mapInArrow(compare, "id long, low long, n long")
+    ends = F.array(F.struct(F.col("one").alias("name"), F.col("two").alias("partner")), F.struct(F.col("two").alias("name"), F.lit(None).cast("long").alias("partner")))
+    needed = close.select("block", F.inline(ends)).groupBy("block", "name").agg(F.collect_set("partner").alias("partners"))
+    return (needed.join(intervals.select("name", "size", "ids", "copies", "v"), "name")
+            .groupBy("block").applyInArrow(compare, "id long, low long, n long"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -187,9 +193,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     parts = each.count() // (16 * ROWS) + 1
     blocks = stored(_intervals(_located(each, principal_axes(each)), epsilon, parts), "vector-intervals")
     close = stored(close_intervals(blocks.select("name", "label", "size", "low", "high"), epsilon), "close-intervals")
-    one = blocks.select(F.col("name").alias("one"), "size", "ids", "copies", "v")
-    two = blocks.select(F.col("name").alias("two"), F.col("ids").alias("others"), F.col("copies").alias("times"), F.col("v").alias("w"))
-    links = stored(vector_links(close.join(one, "one").join(two, "two").drop("one", "two"), least), "vector-links")
+    links = stored(vector_links(close, blocks, least), "vector-links")
     label = component_labels(links.select(F.col("id").alias("src"), F.col("low").alias("dst")))
     found = (each.join(links.groupBy(F.col("id").alias("first")).agg(F.sum("n").alias("n")), "first", "left")
              .join(label.withColumnRenamed("node", "first"), "first", "left"))
