@@ -74,7 +74,10 @@ def test_components_match_union_find(spark, hist):
 
 
 def test_minhash_finds_most_exact_pairs(spark, hist):
-    assert similarity.candidate_probability(0.35, bands=70, rows=3) > 0.95
+    assert similarity.candidate_probability(0.35) > 0.92 and similarity.candidate_probability(0.15) < 0.02
+    sets = similarity.product_sets(hist)
+    users = sets.select("user_id").distinct().count()
+    assert similarity.minhash_candidates(sets).count() <= 0.02 * users * (users - 1) / 2
     exact = {(r["user_a"], r["user_b"]): r["jaccard"]
              for r in similarity.similar_user_pairs(hist).collect()}
     approx = similarity.similar_users_minhash(hist).collect()
