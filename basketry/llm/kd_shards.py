@@ -58,10 +58,14 @@ def grouped_by_text(docs: DataFrame, shards: int) -> DataFrame:
     """
     most = (docs.agg(F.sum("size")).head()[0] or 0) * TOGETHER / shards
     groups = (docs.groupBy("text_hash").agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_n"), F.min(F.struct("id", "axes")).alias("_first"))
-              .where((F.col("_n") > 1) & (F.col("_bytes") <= most)).select("text_hash", F.col("_first.axes").alias("_axes")))
-    return (docs.join(groups, "text_hash", "left")
+              .where(F.col("_n") > 1))
+    # At most ``shards / TOGETHER`` groups are that large; their rows take a key of their own through the join.
+    large = F.broadcast(groups.where(F.col("_bytes") > most).select("text_hash", F.lit(True).alias("_large")))
+    small = groups.where(F.col("_bytes") <= most).select(F.col("text_hash").alias("_key"), F.col("_first.axes").alias("_axes"))
+    key = F.when(F.col("_large"), F.xxhash64("id", "text_hash")).otherwise(F.col("text_hash"))
+    return (docs.join(large, "text_hash", "left").withColumn("_key", key).join(small, "_key", "left")
             .withColumn("tie", F.when(F.col("_axes").isNull(), _tie()).otherwise(F.shiftrightunsigned("text_hash", 1)))
-            .withColumn("axes", F.coalesce("_axes", "axes")).drop("_axes"))
+            .withColumn("axes", F.coalesce("_axes", "axes")).drop("_axes", "_key", "_large"))
 
 
 def _small(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
