@@ -438,6 +438,11 @@ def product_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(graph.undirected_edges(_cooccurrence(spark, folder)))
 
 
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of products bought together more than chance explains; each product is in one."""
+    return graph.communities(graph.undirected_edges(_cooccurrence(spark, folder)))
+
+
 def similar_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """User pairs with Jaccard similarity of bought products of at least 0.35 (exact)."""
     return similarity.similar_user_pairs(_history(TableFolder(spark, folder)))
