@@ -20,19 +20,23 @@ def _at_every_level(df: DataFrame, name: str, levels: dict[str, tuple[str, ...]]
     return df.select(*[c for c in df.columns if c not in columns], F.inline(F.array(*rows)))
 
 
-def sales_by_all_levels(history: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_all_levels(history: DataFrame, products: DataFrame, parts: int | None = None) -> DataFrame:
     """Lines, orders and buyers for every combination of a product level and a time level.
 
     Lines are counted per order and aisle first. An order has one weekday and hour, so orders add up
     over time once each counts once per product group; buyers are counted per user last. So no
     level needs a distinct count over all lines. NULLs in the data form groups of their own, which the
     level columns tell from totals. Lines of products outside the catalog are left out.
+
+    Each user's rows meet in one of ``parts`` partitions before they are repeated for every level,
+    so the repeats are never shuffled. Let ``parts`` grow with the number of lines; None leaves it to Spark.
     """
     order = ["order_id", "user_id", "order_dow", "order_hour_of_day"]
     product, time = ["product_level", *PRODUCT_LEVELS["aisle"]], ["time_level", *TIME_LEVELS["hour"]]
     lines = (history.join(products.select("product_id", "department_id", "aisle_id"), "product_id")
              .select(*order[:2], *[F.col(c).cast("int").alias(c) for c in order[2:]], "department_id", "aisle_id")
-             .groupBy(*order, "department_id", "aisle_id").agg(F.count(F.lit(1)).alias("lines")))
+             .groupBy(*order, "department_id", "aisle_id").agg(F.count(F.lit(1)).alias("lines"))
+             .repartition(*([parts] if parts else []), "user_id"))
     orders = _at_every_level(lines, "product_level", PRODUCT_LEVELS).groupBy(*order, *product).agg(F.sum("lines").alias("lines"))
     users = (_at_every_level(orders, "time_level", TIME_LEVELS).groupBy("user_id", *product, *time)
              .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders")))

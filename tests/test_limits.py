@@ -139,3 +139,16 @@ def test_copies_of_a_line_are_all_accounted_for(spark):
     assert [r.first_file_id for r in clean.collect()] == [2]
     assert {(r.file_id, r.reason): r["count"] for r in bad.groupBy("file_id", "reason").count().collect()} == {
         (2, "repeat"): 2099, (3, "repeat"): 2100}
+
+
+def test_sales_are_not_shuffled_once_per_level(spark):
+    from basketry.operators.levels import sales_by_all_levels
+    history = spark.createDataFrame([(1, 1, 2, 3, 10), (2, 1, 2, 4, 10), (3, 2, 2, 3, 11)],
+                                    "order_id long, user_id long, order_dow long, order_hour_of_day long, product_id long")
+    products = spark.createDataFrame([(10, 1, 1), (11, 1, 2)], "product_id long, department_id long, aisle_id long")
+    sales = sales_by_all_levels(history, products)
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "_level" in line]
+    assert shuffles and not [line for line in shuffles if "user_id" in line or "order_id" in line]
+    total = sales.where("product_level = 'all' AND time_level = 'all'").head()
+    assert (total.lines, total.orders, total.buyers) == (3, 3, 2)
