@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.derived import ratio, round_half_up, whole_days
 from basketry.functions.duckdb_text import rounded_ratio
-from basketry.functions.sizing import broadcast_if_small
+from basketry.functions.sizing import broadcast_if_small, together
 from basketry.operators.history import HISTORY_SQL
 from basketry.schemas import MATRIX_COLUMNS
 
@@ -83,13 +83,15 @@ def product_features(history: DataFrame) -> DataFrame:
     )
 
 
-def pair_stats(history: DataFrame) -> DataFrame:
+def pair_stats(history: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (user, product) of history with the pair features and helper counts.
 
     Helper columns (prefixed ``_``) let user and product features be rolled
-    up from this table instead of from every line.
+    up from this table instead of from every line. With ``tasks``, each user's lines
+    are first brought together in that many partitions: a line is narrower than the
+    statistics of its pair.
     """
-    state = history.groupBy("user_id", "product_id").agg(
+    state = together(history, "user_id", tasks).groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("number_of_orders"),
         F.min("order_number").cast("bigint").alias("prod_min_order_num"),
         F.max("order_number").cast("bigint").alias("prod_max_order_num"),
@@ -189,7 +191,8 @@ def user_product_profile(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def feature_matrix(pair_features: DataFrame, cadence: DataFrame, basket: DataFrame,
-                   products: DataFrame, product_rows_limit: int | None = 1_000_000) -> DataFrame:
+                   products: DataFrame, product_rows_limit: int | None = 1_000_000,
+                   tasks: int | None = None) -> DataFrame:
     """One row per (user, product) with the 14 features, in the stored column order.
 
     Pairs join the user tables on ``user_id`` (shuffled: users grow with the
@@ -197,9 +200,11 @@ def feature_matrix(pair_features: DataFrame, cadence: DataFrame, basket: DataFra
     one row per product sold, so it is broadcast when a row count proves it
     small and joined by shuffle otherwise. Pass ``product_rows_limit=None``
     when ``products`` is not stored yet, to skip the counting job and leave
-    the choice to adaptive execution. Pairs with a NULL product drop.
+    the choice to adaptive execution. Pairs with a NULL product drop. With ``tasks``,
+    the matrix lies in that many partitions by user.
     """
     users = user_profile(cadence, basket)
+    pair_features, users = together(pair_features, "user_id", tasks), together(users, "user_id", tasks)
     prod = products.where(F.col("product_id").isNotNull())
     if product_rows_limit is not None:
         prod = broadcast_if_small(prod, product_rows_limit)

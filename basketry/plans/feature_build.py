@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.functions.sizing import tasks_for
 from basketry.operators import datasets, features, history, quality
 from basketry.schemas import LABEL, MODEL_FEATURES, TEST_ID_COLUMNS
 from basketry.sources import catalog, csv_ingest, sinks
@@ -46,10 +47,10 @@ def build_feature_tables(orders: DataFrame, lines: DataFrame, out: str,
     and product tables roll up from that state. Returns every stored table,
     read back, keyed by name (history under ``order_products_prior``).
     """
-    spark = orders.sparkSession
-    hist = catalog.publish_table(history.purchase_history(orders, lines), database,
+    spark, tasks = orders.sparkSession, tasks_for(lines)
+    hist = catalog.publish_table(history.purchase_history(orders, lines, tasks), database,
                                  HISTORY_TABLE, f"{out}/{HISTORY_TABLE}")
-    sinks.write_parquet(features.pair_stats(hist), f"{out}/{PAIR_STATE_TABLE}")
+    sinks.write_parquet(features.pair_stats(hist, tasks), f"{out}/{PAIR_STATE_TABLE}")
     return _write_features(spark, orders, spark.read.parquet(f"{out}/{PAIR_STATE_TABLE}"), out,
                            extra={HISTORY_TABLE: hist})
 
@@ -91,7 +92,8 @@ def build_feature_matrix(spark: SparkSession, features_dir: str, database: str,
     read = {n: spark.read.parquet(f"{features_dir}/{n}") for n in FEATURE_TABLES}
     matrix = features.feature_matrix(read["user_product_features"], read["user_cadence"],
                                      read["user_basket"], read["product_features"],
-                                     product_rows_limit=product_rows_limit)
+                                     product_rows_limit=product_rows_limit,
+                                     tasks=tasks_for(read["user_product_features"]))
     if files is not None:
         matrix = matrix.repartition(files)
     return catalog.publish_table(matrix, database, MATRIX_TABLE, out)
@@ -209,7 +211,8 @@ def refresh_features(orders: DataFrame, new_lines: DataFrame, out: str, database
     be complete: a user's cadence covers all their orders.
     """
     spark = orders.sparkSession
-    delta = features.pair_stats(history.purchase_history(orders, new_lines))
+    tasks = tasks_for(new_lines)
+    delta = features.pair_stats(history.purchase_history(orders, new_lines, tasks), tasks)
     state = delta if previous_state is None else features.merge_pair_stats(previous_state, delta)
     sinks.write_parquet(state, f"{out}/{PAIR_STATE_TABLE}")
     stored = _write_features(spark, orders, spark.read.parquet(f"{out}/{PAIR_STATE_TABLE}"), out)
