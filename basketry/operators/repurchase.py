@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.derived import whole_days
+from basketry.functions.sizing import together
 from basketry.operators.history import HISTORY_SQL, train_lines, train_orders
 from basketry.operators.insights import USER_TOP_PRODUCTS_SQL
 
@@ -30,15 +31,16 @@ def purchases(history: DataFrame) -> DataFrame:
             .select("order_id", "user_id", "order_number", "product_id").distinct())
 
 
-def repurchase_survival_curve(orders: DataFrame, history: DataFrame) -> DataFrame:
+def repurchase_survival_curve(orders: DataFrame, history: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per product and number of days, the share of purchases still without the next one (Kaplan-Meier).
 
     A wait runs from a purchase to the same user's next purchase of the product. Without one
     it is cut off at the user's last prior order, as nothing later is known, and counts
     only among the waits ``at_risk`` up to then. A row stands for a length at which waits ended.
+    ``tasks`` sets the number of partitions in which users' purchases are ordered.
     """
     in_turn = Window.partitionBy("user_id", "product_id").orderBy("order_number", "order_id")
-    waits = (purchases(history).join(order_days(orders), "order_id")
+    waits = (together(purchases(history).join(order_days(together(orders, "user_id", tasks)), "order_id"), "user_id", tasks)
              .withColumn("next_day", F.lead("day").over(in_turn))
              .select("product_id", (F.coalesce("next_day", "last_prior_day") - F.col("day")).alias("days"),
                      F.col("next_day").isNotNull().alias("ended")))
@@ -51,14 +53,15 @@ def repurchase_survival_curve(orders: DataFrame, history: DataFrame) -> DataFram
                     F.product(1 - F.col("bought_again") / F.col("at_risk")).over(up_to).alias("still_waiting")))
 
 
-def products_due_for_reorder(orders: DataFrame, history: DataFrame) -> DataFrame:
+def products_due_for_reorder(orders: DataFrame, history: DataFrame, tasks: int | None = None) -> DataFrame:
     """Products that a user last bought at least their usual interval ago.
 
     The interval is the mean number of days between the user's purchases of the product, so
     it needs two orders that hold it. Time runs up to the user's last order of any kind;
     gaps count in whole days, missing ones as none. Repeated lines are one purchase.
+    ``tasks`` sets the number of partitions in which users' purchases are gathered.
     """
-    bought = purchases(history).join(order_days(orders), "order_id")
+    bought = together(purchases(history).join(order_days(together(orders, "user_id", tasks)), "order_id"), "user_id", tasks)
     order = F.struct("order_number", "order_id", "day")
     pairs = bought.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("purchases"), F.min(order)["day"].alias("first"), F.max(order)["day"].alias("last"),
