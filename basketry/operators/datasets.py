@@ -29,9 +29,17 @@ def attach_eval_set(matrix: DataFrame, orders: DataFrame, tasks: int | None = No
     return matrix.join(together(target_orders(orders), "user_id", tasks), "user_id", "inner")
 
 
-def attach_label(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """Left join ``reordered`` of the train lines on (user, product); no match gives NULL."""
-    return df.join(labels, ["user_id", "product_id"], "left")
+def attach_label(df: DataFrame, labels: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Left join ``reordered`` of the train lines on (user, product); no match gives NULL.
+
+    A user's labels, the lines of one order as a rule, travel as one list. The join is thus by user
+    alone, and ``df``, which is far wider than the labels, is not shuffled again when it lies by user.
+    """
+    lists = (together(labels.where(F.col("product_id").isNotNull()), "user_id", tasks)
+             .groupBy("user_id").agg(F.collect_list(F.struct("product_id", LABEL)).alias("_labels")))
+    own = F.filter("_labels", lambda line: line["product_id"] == F.col("product_id"))
+    return (df.join(lists, "user_id", "left").select(*df.columns, F.explode_outer(own).alias("_label"))
+            .select(*df.columns, F.col(f"_label.{LABEL}").alias(LABEL)))
 
 
 def advanced_features(matrix: DataFrame, orders: DataFrame, lines: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -40,7 +48,7 @@ def advanced_features(matrix: DataFrame, orders: DataFrame, lines: DataFrame, ta
     When ``matrix`` lies in ``tasks`` partitions by user, targets are brought to it.
     """
     tagged = attach_eval_set(matrix, orders, tasks)
-    labelled = attach_label(tagged, train_lines(orders, lines, tasks))
+    labelled = attach_label(tagged, train_lines(orders, lines, tasks), tasks)
     derived = [fn().alias(name) for name, fn in DERIVED.items()]
     out = labelled.select("*", *derived)
     return out.select(*[F.col(c) if c != LABEL else F.col(c).cast("bigint").alias(c)
