@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from basketry.operators import baskets, graph, models, quality
@@ -88,6 +89,22 @@ def test_recommendations_take_ids_beyond_32_bits(spark):
         assert sorted(r["rank"] for r in got if r.user_id == u) == list(range(1, min(5, n) + 1))
 
 
+def test_best_unseen_products_are_those_of_all_scores(spark):
+    r = np.random.default_rng(4)
+    ids, factors, own = r.permutation(900)[:700].astype(np.int32), r.normal(size=(700, 4)).astype(np.float32), r.normal(size=(40, 4))
+    bought = [r.choice(900, 5 * u, replace=False).tolist() for u in range(40)]
+    users = spark.createDataFrame([(u, own[u].tolist(), bought[u]) for u in range(40)], "u int, features array<float>, bought array<int>")
+    got = models.best_unseen(users, ids, factors, 7)
+    rows = {u: [] for u in range(40)}
+    for x in sorted(got.collect(), key=lambda x: -x.score):
+        rows[x.u].append(x.i)
+    for u in range(40):
+        scores = dict(zip(ids.tolist(), factors @ own[u].astype(np.float32), strict=True))
+        assert rows[u] == sorted(scores.keys() - set(bought[u]), key=lambda i: -scores[i])[:7]
+    # Every user leaves the task with the k best alone, so nothing else is shuffled.
+    assert got.count() == 40 * 7
+
+
 def test_long_chain_is_one_component(spark):
     n = 600  # products linked in a row, in shuffled order of ids
     place = [i * 7 % n for i in range(n)]
